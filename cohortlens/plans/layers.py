@@ -32,12 +32,21 @@ class Layers:
         as_of: dt.date = cfg.DEFAULT_AS_OF,
         cutoff: dt.datetime = cfg.DEFAULT_CUTOFF,
         fmt: str = "parquet",
+        latest: dict[str, DataFrame] | None = None,
     ):
         self.spark = configure(spark)
-        self.base_dir = base_dir.rstrip("/")
+        self.base_dir = base_dir.rstrip("/") if base_dir else ""
         self.as_of = as_of
         self.cutoff = cutoff
         self.fmt = fmt
+        # Latest states kept elsewhere (for example by the streaming refresh)
+        # replace the ones rebuilt from the change logs.
+        self._latest = latest or {}
+
+    @classmethod
+    def from_latest(cls, spark: SparkSession, latest: dict[str, DataFrame], **kwargs) -> "Layers":
+        """Layers over latest-state frames keyed by collection name."""
+        return cls(spark, "", latest=latest, **kwargs)
 
     def path(self, table: str) -> str:
         return f"{self.base_dir}/{table}.{self.fmt}"
@@ -61,14 +70,20 @@ class Layers:
 
     @cached_property
     def latest_users(self) -> DataFrame:
+        if "users" in self._latest:
+            return self._latest["users"]
         return changelog.latest_state(self.user_log, "users")
 
     @cached_property
     def latest_journeys(self) -> DataFrame:
+        if "journeys" in self._latest:
+            return self._latest["journeys"]
         return changelog.latest_state(self.journey_log, "journeys")
 
     @cached_property
     def latest_sessions(self) -> DataFrame:
+        if "sessions" in self._latest:
+            return self._latest["sessions"]
         return changelog.latest_state(self.session_log, "sessions")
 
     @cached_property

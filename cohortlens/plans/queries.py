@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import config as cfg
 from ..operators import cohort, forms, marts, quality, reports, scores, timeline
-from ..session import table_path
+from ..session import checkpoint_root, table_path
+from ..streaming import jobs as streams
 from ..sources import sinks, snapshot
+from . import publish
 from .layers import Layers
 
 
@@ -248,7 +250,7 @@ def territory_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unit_summary_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the unit summary as a guarded UTF-8 CSV with header; return the rows."""
-    return sinks.export_csv(_unit_summary(_layers(spark, base_dir)), table_path(spark, "exports", "unit_summary_csv"))
+    return sinks.export_csv(_unit_summary(_layers(spark, base_dir)), sinks.export_run_path(spark, "unit_summary_csv"))
 
 
 def small_cell_suppression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,7 +314,7 @@ def form_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def form_summary_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the form summary as a guarded UTF-8 CSV with header; return the rows."""
     summary = forms.form_summary(_form_cohort(_layers(spark, base_dir)))
-    return sinks.export_csv(summary, table_path(spark, "exports", "form_summary_csv"))
+    return sinks.export_csv(summary, sinks.export_run_path(spark, "form_summary_csv"))
 
 
 def masked_roster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -486,6 +488,60 @@ def approx_unit_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.approx_unit_reach(x.participants, x.session_log)
 
 
+def publish_curated_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the five curated tables and the three mart snapshots; report row counts."""
+    return publish.publish(_layers(spark, base_dir))
+
+
+# Streaming refresh ----------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh state folder and checkpoint for one on-demand run of a stream job."""
+    rid = sinks.run_id()
+    return table_path(spark, "streams", name, rid), f"{checkpoint_root(spark)}/{name}/{rid}"
+
+
+def _stream_latest(spark: SparkSession, base_dir: str, collection: str) -> DataFrame:
+    root, ckpt = _stream_run(spark, f"stream_latest_{collection}")
+    streams.run_once(spark, streams.sources_in(base_dir, [collection]), root, ckpt)
+    return streams.latest_state(spark, root, collection)
+
+
+def stream_latest_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest users kept by folding the user change log read as a stream."""
+    return _stream_latest(spark, base_dir, "users")
+
+
+def stream_latest_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest journeys kept by folding the journey change log read as a stream."""
+    return _stream_latest(spark, base_dir, "journeys")
+
+
+def stream_latest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest sessions kept by folding the session change log read as a stream."""
+    return _stream_latest(spark, base_dir, "sessions")
+
+
+def stream_unit_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit engagement rebuilt from the streamed latest states after each refresh."""
+    root, ckpt = _stream_run(spark, "stream_unit_engagement")
+    x = _layers(spark, base_dir)
+    sources = streams.sources_in(base_dir, ["users", "journeys", "sessions"])
+    streams.run_once(spark, sources, root, ckpt, streams.engagement_hook(root, x.as_of))
+    return streams.current_table(spark, root, "unit_engagement").select(*marts.ENGAGEMENT_COLUMNS)
+
+
+def stream_refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the three marts current from the streamed change logs; returns the
+    refresh log (one row per refresh and mart, with its row count and time)."""
+    root, ckpt = _stream_run(spark, "stream_refresh_marts")
+    x = _layers(spark, base_dir)
+    sources = streams.sources_in(base_dir, ["users", "journeys", "sessions"])
+    streams.run_once(spark, sources, root, ckpt, streams.marts_hook(root, x.as_of))
+    return streams.read_refresh_log(spark, root)
+
+
 __all__ = [
     name for name, obj in list(globals().items())
     if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__

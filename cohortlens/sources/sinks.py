@@ -1,7 +1,15 @@
-"""Sinks: named tables, snapshot marts and guarded CSV exports."""
+"""Sinks: named tables, snapshot marts and guarded CSV exports.
+
+Every write goes to a fresh folder named by a run id, and a named table is
+re-pointed at the new folder. A rerun therefore replaces what a table shows
+without appending, and no earlier data is deleted by the job; retention of
+old runs is left to the storage's lifecycle rules.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config as cfg
@@ -12,6 +20,10 @@ class ExportRefused(ValueError):
     """Raised when an export would carry an identifying column."""
 
 
+def run_id() -> str:
+    return uuid.uuid4().hex
+
+
 def guard_columns(df: DataFrame, deny: list[str] | None = None) -> None:
     """Refuse a frame whose lower-cased column names hit the deny list (whole names)."""
     deny_set = {d.lower() for d in (deny or cfg.EXPORT_DENY_LIST)}
@@ -21,23 +33,28 @@ def guard_columns(df: DataFrame, deny: list[str] | None = None) -> None:
 
 
 def export_csv(df: DataFrame, path: str, deny: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as one UTF-8 CSV data set with a header, after the column guard.
-
-    Nothing is written when the guard fails. Returns the written rows read back
-    under the frame's own schema.
-    """
+    """Write ``df`` as one UTF-8 CSV data set with a header at ``path``, after the
+    column guard. Nothing is written when the guard fails. Returns the written
+    rows read back under the frame's own schema."""
     guard_columns(df, deny)
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).option("encoding", "UTF-8").csv(path)
 
 
+def export_run_path(spark: SparkSession, name: str) -> str:
+    """A fresh export folder for ``name`` below the output root."""
+    return table_path(spark, "exports", name, run_id())
+
+
 def write_table(
     spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None, path: str | None = None
 ) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name`` (replacing it) and return the
-    table read back, which also cuts the lineage of later steps."""
-    location = path or table_path(spark, "tables", name)
-    w = df.write.mode("overwrite").format("parquet").option("path", location)
+    """Write ``df`` as Parquet to a fresh folder and (re)register table ``name``
+    over it; return the table read back, which also cuts the lineage of later
+    steps. The table is external, so replacing it drops metadata only."""
+    location = path or table_path(spark, "tables", name, run_id())
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    w = df.write.mode("errorifexists").format("parquet").option("path", location)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
