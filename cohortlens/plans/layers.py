@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import config as cfg
 from ..operators import cohort, curate, scores
-from ..session import configure
+from ..session import checkpoint_root, configure
 from ..sources import changelog
 
 
@@ -33,6 +33,7 @@ class Layers:
         cutoff: dt.datetime = cfg.DEFAULT_CUTOFF,
         fmt: str = "parquet",
         latest: dict[str, DataFrame] | None = None,
+        materialize: bool = True,
     ):
         self.spark = configure(spark)
         self.base_dir = base_dir.rstrip("/") if base_dir else ""
@@ -42,6 +43,7 @@ class Layers:
         # Latest states kept elsewhere (for example by the streaming refresh)
         # replace the ones rebuilt from the change logs.
         self._latest = latest or {}
+        self.materialize = materialize
 
     @classmethod
     def from_latest(cls, spark: SparkSession, latest: dict[str, DataFrame], **kwargs) -> "Layers":
@@ -56,6 +58,18 @@ class Layers:
             self.spark, self.path(changelog.TABLE_NAMES[collection]), collection, self.fmt
         )
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """Materialise a table that later steps read several times.
+
+        The latest states feed many branches of one job; storing them once in
+        the cluster's checkpoint folder computes them once and keeps the plans
+        of later steps small, so planning stays fast and lineage is cut.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def user_log(self) -> DataFrame:
         return self.log("users")
@@ -72,19 +86,19 @@ class Layers:
     def latest_users(self) -> DataFrame:
         if "users" in self._latest:
             return self._latest["users"]
-        return changelog.latest_state(self.user_log, "users")
+        return self._stored(changelog.latest_state(self.user_log, "users"))
 
     @cached_property
     def latest_journeys(self) -> DataFrame:
         if "journeys" in self._latest:
             return self._latest["journeys"]
-        return changelog.latest_state(self.journey_log, "journeys")
+        return self._stored(changelog.latest_state(self.journey_log, "journeys"))
 
     @cached_property
     def latest_sessions(self) -> DataFrame:
         if "sessions" in self._latest:
             return self._latest["sessions"]
-        return changelog.latest_state(self.session_log, "sessions")
+        return self._stored(changelog.latest_state(self.session_log, "sessions"))
 
     @cached_property
     def participants(self) -> DataFrame:
