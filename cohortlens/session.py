@@ -43,12 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     The setting is read from the session. Only when it is unset, as in a local
-    test session, a fresh folder under the output root is chosen and set.
+    test session, a fresh folder under the output root is chosen for the run.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = f"{output_root(spark)}/_checkpoints/{uuid.uuid4().hex}"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
