@@ -16,7 +16,7 @@ def one(spark, expr, value, typ="string"):
 
 @pytest.mark.parametrize("raw,want", [
     ("embu-guaçu", "Embu-Guaçu"), ("são brás do ribeirão", "São Brás Do Ribeirão"), ("VALE-SERENO", "Vale-Sereno"),
-    ("3rd street", "3Rd Street"), ("S\u00e3o paulo", "S\u00e3o Paulo"),
+    ("", ""), ("3rd street", "3Rd Street"), ("S\u00e3o paulo", "S\u00e3o Paulo"),
     # A decomposed accent (a + combining tilde) is not a letter, so it ends the run.
     ("Sa\u0303o paulo", "Sa\u0303O Paulo"),
 ])
