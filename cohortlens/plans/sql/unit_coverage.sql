@@ -6,9 +6,9 @@ WITH u AS (
                    WHERE p.health_unit_key = h.health_unit_key AND j.journey_status = 'ACTIVE') AS active
     FROM curated_health_units h
 )
-SELECT 'CITY' AS scope_type, ubs_city AS scope_key, count(*) AS units, count_if(active) AS active_units,
-       100.0 * count_if(active) / nullif(count(*), 0) AS pct_active
+SELECT 'CITY' AS scope_type, ubs_city AS scope_key, count(*) AS units, count(*) FILTER (WHERE active) AS active_units,
+       100.0 * count(*) FILTER (WHERE active) / nullif(count(*), 0) AS pct_active
 FROM u GROUP BY ubs_city
 UNION ALL
-SELECT 'GLOBAL', 'GLOBAL', count(*), count_if(active), 100.0 * count_if(active) / nullif(count(*), 0)
+SELECT 'GLOBAL', 'GLOBAL', count(*), count(*) FILTER (WHERE active), 100.0 * count(*) FILTER (WHERE active) / nullif(count(*), 0)
 FROM u
