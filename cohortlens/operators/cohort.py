@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import config as cfg
 from ..functions import labels as L
 from ..functions import payload as P
+from ..functions.memo import per_context
 from ..functions.text import title_case, trim_ws
 
 SESSION_COLUMNS = {"sessionNumber": "bigint", "isCompleted": "boolean", "completedDate": "string"}
@@ -86,15 +87,21 @@ def dashboard_cohort(
     return rows.withColumn("created_at_seconds", F.unix_seconds(F.col("created_at"))).select(*COHORT_COLUMNS)
 
 
-def _clean(df: DataFrame) -> DataFrame:
+@per_context
+def _clean_exprs():
     name = F.upper(trim_ws(F.coalesce(F.col("ubs_name"), F.lit(cfg.NOT_ANSWERED))))
     city = title_case(trim_ws(F.coalesce(F.col("ubs_city"), F.lit(cfg.NOT_ANSWERED))))
-    return (
-        df.withColumn("ubs_name", name)
-        .withColumn("ubs_city", city)
-        .withColumn("gender", F.coalesce(F.col("gender"), F.lit("N/A")))
-        .where(~F.col("ubs_city").isin("Fake City", "N/A", ""))
+    gender = F.coalesce(F.col("gender"), F.lit("N/A"))
+    status = protocol_status(F.col("health_unit_key"), F.col("ubs_name"), F.col("ubs_city"))
+    unit_status = F.when(F.col("protocol_status") == cfg.NON_ADHERENT, cfg.UNIT_NOT_INFORMED).otherwise(
+        cfg.UNIT_INFORMED
     )
+    return {"ubs_name": name, "ubs_city": city, "gender": gender}, status, unit_status
+
+
+def _clean(df: DataFrame) -> DataFrame:
+    cleaned, _, _ = _clean_exprs()
+    return df.withColumns(cleaned).where(~F.col("ubs_city").isin("Fake City", "N/A", ""))
 
 
 def protocol_status(key, name, city):
@@ -109,12 +116,8 @@ def protocol_status(key, name, city):
 
 def classify(df: DataFrame) -> DataFrame:
     """Clean territory labels and classify protocol adherence."""
-    c = _clean(df)
-    status = protocol_status(F.col("health_unit_key"), F.col("ubs_name"), F.col("ubs_city"))
-    return c.withColumn("protocol_status", status).withColumn(
-        "ubs_status",
-        F.when(F.col("protocol_status") == cfg.NON_ADHERENT, cfg.UNIT_NOT_INFORMED).otherwise(cfg.UNIT_INFORMED),
-    )
+    _, status, unit_status = _clean_exprs()
+    return _clean(df).withColumn("protocol_status", status).withColumn("ubs_status", unit_status)
 
 
 def adherence_status(cohort: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import config as cfg
 from ..functions import labels as L
 from ..functions import payload as P
+from ..functions.memo import per_context
 from ..functions.text import blank_to_null, is_blank, norm_lower, norm_upper, path_segment_after, title_case, trim_ws
 
 PARTICIPANT_COLUMNS = [
@@ -32,6 +33,37 @@ def owner_of(document_name: str = "document_name"):
     return path_segment_after(F.col(document_name), "/users/")
 
 
+@per_context
+def _participant_exprs():
+    city = P.scalar_text(F.col("u.organization.city"))
+    gender = L.curated_gender(P.scalar_text(F.col("u.gender")))
+    risk = L.risk_level(P.scalar_text(F.col("u.risk")))
+    unit = F.coalesce(blank_to_null(P.scalar_text(F.col("u.organization.id"))), F.lit(cfg.UNKNOWN_UNIT))
+    source = F.col("u.source")
+    keep = ~is_blank(F.col("document_id")) & ~F.coalesce(L.is_test_city(city), F.lit(False))
+    cols = [
+        F.col("document_id").alias("participant_master_id"),
+        F.col("document_id").alias("source_document_id"),
+        P.scalar_text(F.col("u.id")).alias("source_user_id"),
+        F.lit(None).cast("string").alias("source_respondent_id"),
+        F.lit(cfg.RESOLVED).alias("id_reconciliation_status"),
+        gender.alias("gender"),
+        risk.alias("risk"),
+        unit.alias("health_unit_key"),
+        F.when(~is_blank(city), F.lit(False)).alias("is_test_record"),
+        P.epoch_seconds_ts(F.col("u.createdAt._seconds")).alias("created_at"),
+        P.scalar_text(F.col("u.group")).alias("participant_group"),
+        F.when(~P.is_object_text(source), P.scalar_text(source)).alias("registration_source"),
+    ]
+    quality = F.when(
+        (F.col("gender") == "NAO_INFORMADO")
+        | (F.col("risk") == "NAO_CLASSIFICADO")
+        | (F.col("health_unit_key") == cfg.UNKNOWN_UNIT),
+        "WARN",
+    ).otherwise("OK").alias("record_quality_flag")
+    return keep, cols, quality
+
+
 def participants(latest_users: DataFrame) -> DataFrame:
     """One row per user document with a non-blank id, outside the test cities.
 
@@ -39,57 +71,34 @@ def participants(latest_users: DataFrame) -> DataFrame:
     (``UNK_UHS`` when missing), the test flag is NULL when no city is known, and
     the quality flag is WARN when gender, risk or unit is unknown.
     """
-    u = user_fields(latest_users)
-    city = P.scalar_text(F.col("u.organization.city"))
-    gender = L.curated_gender(P.scalar_text(F.col("u.gender")))
-    risk = L.risk_level(P.scalar_text(F.col("u.risk")))
-    unit = F.coalesce(blank_to_null(P.scalar_text(F.col("u.organization.id"))), F.lit(cfg.UNKNOWN_UNIT))
-    source = F.col("u.source")
-    return (
-        u.where(~is_blank(F.col("document_id")))
-        .where(~F.coalesce(L.is_test_city(city), F.lit(False)))
-        .select(
-            F.col("document_id").alias("participant_master_id"),
-            F.col("document_id").alias("source_document_id"),
-            P.scalar_text(F.col("u.id")).alias("source_user_id"),
-            F.lit(None).cast("string").alias("source_respondent_id"),
-            F.lit(cfg.RESOLVED).alias("id_reconciliation_status"),
-            gender.alias("gender"),
-            risk.alias("risk"),
-            unit.alias("health_unit_key"),
-            F.when(~is_blank(city), F.lit(False)).alias("is_test_record"),
-            P.epoch_seconds_ts(F.col("u.createdAt._seconds")).alias("created_at"),
-            P.scalar_text(F.col("u.group")).alias("participant_group"),
-            F.when(~P.is_object_text(source), P.scalar_text(source)).alias("registration_source"),
-        )
-        .withColumn(
-            "record_quality_flag",
-            F.when(
-                (F.col("gender") == "NAO_INFORMADO")
-                | (F.col("risk") == "NAO_CLASSIFICADO")
-                | (F.col("health_unit_key") == cfg.UNKNOWN_UNIT),
-                "WARN",
-            ).otherwise("OK"),
-        )
-    )
+    keep, cols, quality = _participant_exprs()
+    return user_fields(latest_users).where(keep).select(*cols).select("*", quality)
 
 
-def unit_candidates(latest_users: DataFrame) -> DataFrame:
-    """(key, name, city) named on user documents with a usable id and a real city."""
-    u = user_fields(latest_users)
+@per_context
+def _unit_exprs():
     key = trim_ws(P.scalar_text(F.col("u.organization.id")))
     city = trim_ws(P.scalar_text(F.col("u.organization.city")))
     name = norm_upper(P.scalar_text(F.col("u.organization.name")))
-    return (
-        u.select(key.alias("health_unit_key"), city.alias("city"), name.alias("name"))
-        .where((F.col("health_unit_key") != "") & (F.col("health_unit_key") != cfg.UNKNOWN_UNIT))
-        .where((F.col("city") != "") & ~F.upper(F.col("city")).isin(cfg.TEST_CITIES))
-        .select(
-            "health_unit_key",
-            F.when(F.coalesce(F.col("name"), F.lit("")) == "", F.lit("NI")).otherwise(F.col("name")).alias("ubs_name"),
-            title_case(F.col("city")).alias("ubs_city"),
-        )
+    raw = [key.alias("health_unit_key"), city.alias("city"), name.alias("name")]
+    keep = (
+        (F.col("health_unit_key") != "")
+        & (F.col("health_unit_key") != cfg.UNKNOWN_UNIT)
+        & (F.col("city") != "")
+        & ~F.upper(F.col("city")).isin(cfg.TEST_CITIES)
     )
+    out = [
+        F.col("health_unit_key"),
+        F.when(F.coalesce(F.col("name"), F.lit("")) == "", F.lit("NI")).otherwise(F.col("name")).alias("ubs_name"),
+        title_case(F.col("city")).alias("ubs_city"),
+    ]
+    return raw, keep, out
+
+
+def unit_candidates(latest_users: DataFrame) -> DataFrame:
+    """(key, name, city) named on user documents with a usable id and a real city."""
+    raw, keep, out = _unit_exprs()
+    return user_fields(latest_users).select(*raw).where(keep).select(*out)
 
 
 def health_units(latest_users: DataFrame, unique: bool = True) -> DataFrame:
@@ -110,14 +119,11 @@ def health_units(latest_users: DataFrame, unique: bool = True) -> DataFrame:
     return cand.withColumn("health_unit_status", F.lit("ACTIVE"))
 
 
-def journeys(latest_journeys: DataFrame) -> DataFrame:
-    """One row per journey document whose owner (from the path) is known."""
-    j = latest_journeys.withColumn("j", P.parse(F.col("data"), P.JOURNEY_FIELDS)).withColumn(
-        "owner", owner_of()
-    )
+@per_context
+def _journey_exprs():
     enabled = norm_lower(P.scalar_text(F.col("j.enabled")))
     last_session = trim_ws(F.col("j.lastSession"))
-    return j.where(~is_blank(F.col("owner"))).select(
+    return [
         F.col("owner").alias("participant_master_id"),
         F.col("owner").alias("source_user_id"),
         F.lit(cfg.RESOLVED).alias("id_reconciliation_status"),
@@ -129,71 +135,96 @@ def journeys(latest_journeys: DataFrame) -> DataFrame:
         F.when(last_session.rlike(r"^-?[0-9]+$"), last_session.try_cast("long")).alias("last_session_number"),
         P.json_double(F.col("j.score")).alias("journey_score"),
         P.epoch_seconds_ts(F.col("j.lastAccess._seconds")).alias("journey_updated_at"),
-    )
+    ]
 
 
-def sessions(latest_sessions: DataFrame) -> DataFrame:
-    """One row per session document whose owner (from path_params) is known."""
-    s = latest_sessions.withColumn("s", P.parse(F.col("data"), P.SESSION_FIELDS)).withColumn(
-        "pp", P.parse(F.col("path_params"), P.PATH_PARAM_FIELDS)
+def journeys(latest_journeys: DataFrame) -> DataFrame:
+    """One row per journey document whose owner (from the path) is known."""
+    j = latest_journeys.select(
+        "document_id", P.parse(F.col("data"), P.JOURNEY_FIELDS).alias("j"), owner_of().alias("owner")
     )
+    return j.where(~is_blank(F.col("owner"))).select(*_journey_exprs())
+
+
+@per_context
+def _session_exprs():
     user_id = P.scalar_text(F.col("pp.userId"))
     completed = F.coalesce(norm_lower(P.scalar_text(F.col("s.isCompleted"))) == "true", F.lit(False))
     number = P.json_int(P.scalar_text(F.col("s.sessionNumber")))
-    return (
-        s.where(~is_blank(user_id))
-        .select(
-            user_id.alias("participant_master_id"),
-            user_id.alias("source_user_id"),
-            F.lit(cfg.RESOLVED).alias("id_reconciliation_status"),
-            F.coalesce(blank_to_null(P.scalar_text(F.col("pp.journeyId"))), F.lit(cfg.UNKNOWN_JOURNEY)).alias(
-                "journey_id"
-            ),
-            F.col("document_id").alias("session_document_id"),
-            number.alias("session_number"),
-            P.scalar_text(F.col("s.name")).alias("session_name"),
-            completed.alias("is_completed"),
-        )
-        .withColumn(
-            "session_status",
-            F.when(F.col("is_completed"), "COMPLETED")
-            .when(F.col("session_number").isNull(), "UNKNOWN")
-            .when(F.col("session_number") == 1, "NOT_STARTED")
-            .otherwise("IN_PROGRESS"),
-        )
-        .withColumn("event_timestamp", F.lit(None).cast("timestamp"))
+    cols = [
+        user_id.alias("participant_master_id"),
+        user_id.alias("source_user_id"),
+        F.lit(cfg.RESOLVED).alias("id_reconciliation_status"),
+        F.coalesce(blank_to_null(P.scalar_text(F.col("pp.journeyId"))), F.lit(cfg.UNKNOWN_JOURNEY)).alias(
+            "journey_id"
+        ),
+        F.col("document_id").alias("session_document_id"),
+        number.alias("session_number"),
+        P.scalar_text(F.col("s.name")).alias("session_name"),
+        completed.alias("is_completed"),
+    ]
+    status = (
+        F.when(F.col("is_completed"), "COMPLETED")
+        .when(F.col("session_number").isNull(), "UNKNOWN")
+        .when(F.col("session_number") == 1, "NOT_STARTED")
+        .otherwise("IN_PROGRESS")
+        .alias("session_status")
+    )
+    return ~is_blank(user_id), cols, [status, F.lit(None).cast("timestamp").alias("event_timestamp")]
+
+
+def sessions(latest_sessions: DataFrame) -> DataFrame:
+    """One row per session document whose owner (from path_params) is known."""
+    keep, cols, derived = _session_exprs()
+    s = latest_sessions.select(
+        "document_id",
+        P.parse(F.col("data"), P.SESSION_FIELDS).alias("s"),
+        P.parse(F.col("path_params"), P.PATH_PARAM_FIELDS).alias("pp"),
     )
+    return s.where(keep).select(*cols).select("*", *derived)
+
+
+@per_context
+def _form_exprs():
+    scores_text = P.json_field(F.col("u.forms"), "$[0].scores")
+    return [
+        "document_id",
+        "document_name",
+        P.text_array(scores_text).alias("scores"),
+        P.epoch_seconds_ts(P.json_field(F.col("u.forms"), "$[0].date._seconds")).alias("form_date"),
+    ]
 
 
 def _form_scores(latest_users: DataFrame) -> DataFrame:
     """Users whose first form has a scores array, with that array and the form date."""
-    u = user_fields(latest_users)
-    scores_text = P.json_field(F.col("u.forms"), "$[0].scores")
-    return (
-        u.select(
-            "document_id",
-            "document_name",
-            P.text_array(scores_text).alias("scores"),
-            P.epoch_seconds_ts(P.json_field(F.col("u.forms"), "$[0].date._seconds")).alias("form_date"),
-        )
-        .where(F.col("scores").isNotNull())
-    )
+    return user_fields(latest_users).select(*_form_exprs()).where(F.col("scores").isNotNull())
 
 
-def _instrument_value(scores: str, instrument: str):
-    return P.json_double(P.first_matching(F.col(scores), "type", instrument, "score"))
+@per_context
+def _instrument_pair(label: str, value: str):
+    """The PHQ and GAD entries of a first-form scores array, as two structs."""
+    def entry(instrument):
+        v = P.json_double(P.first_matching(F.col("scores"), "type", instrument, "score"))
+        return F.struct(F.lit(instrument).alias(label), v.alias(value))
 
+    return F.explode(F.array(entry("PHQ"), entry("GAD"))).alias("x")
 
-def _journey_scores(latest_journeys: DataFrame) -> DataFrame:
-    """Latest journeys whose score is present and not JSON null."""
-    j = latest_journeys.withColumn("j", P.parse(F.col("data"), P.JOURNEY_FIELDS))
-    return j.where(F.col("j.score").isNotNull()).select(
+
+@per_context
+def _journey_score_exprs():
+    return [
         "document_id",
         "document_name",
         L.journey_score_type(P.scalar_text(F.col("j.type"))).alias("instrument"),
         P.json_double(F.col("j.score")).alias("value"),
         P.epoch_seconds_ts(F.col("j.lastAccess._seconds")).alias("at"),
-    )
+    ]
+
+
+def _journey_scores(latest_journeys: DataFrame) -> DataFrame:
+    """Latest journeys whose score is present and not JSON null."""
+    j = latest_journeys.select("document_id", "document_name", P.parse(F.col("data"), P.JOURNEY_FIELDS).alias("j"))
+    return j.where(F.col("j.score").isNotNull()).select(*_journey_score_exprs())
 
 
 def scores(latest_users: DataFrame, latest_journeys: DataFrame) -> DataFrame:
@@ -204,16 +235,7 @@ def scores(latest_users: DataFrame, latest_journeys: DataFrame) -> DataFrame:
     """
     forms = _form_scores(latest_users)
     form_rows = (
-        forms.select(
-            "document_id",
-            "form_date",
-            F.explode(
-                F.array(
-                    F.struct(F.lit("PHQ").alias("t"), _instrument_value("scores", "PHQ").alias("v")),
-                    F.struct(F.lit("GAD").alias("t"), _instrument_value("scores", "GAD").alias("v")),
-                )
-            ).alias("x"),
-        )
+        forms.select("document_id", "form_date", _instrument_pair("t", "v"))
         .where(F.col("x.v").isNotNull())
         .select(
             F.col("document_id").alias("participant_master_id"),
@@ -265,12 +287,7 @@ def score_log(latest_users: DataFrame, latest_journeys: DataFrame) -> DataFrame:
     user_rows = forms.select(
         F.col("document_id").alias("participant_id"),
         F.lit(cfg.USERS_SCORE_SOURCE).alias("score_source"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("PHQ").alias("i"), _instrument_value("scores", "PHQ").alias("v")),
-                F.struct(F.lit("GAD").alias("i"), _instrument_value("scores", "GAD").alias("v")),
-            )
-        ).alias("x"),
+        _instrument_pair("i", "v"),
         F.col("form_date").alias("score_timestamp"),
         F.col("document_id").alias("source_document_id"),
         F.col("document_name").alias("source_document_name"),

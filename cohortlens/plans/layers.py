@@ -33,7 +33,7 @@ class Layers:
         cutoff: dt.datetime = cfg.DEFAULT_CUTOFF,
         fmt: str = "parquet",
         latest: dict[str, DataFrame] | None = None,
-        materialize: bool = True,
+        materialize: bool = False,
     ):
         self.spark = configure(spark)
         self.base_dir = base_dir.rstrip("/") if base_dir else ""
@@ -59,11 +59,12 @@ class Layers:
         )
 
     def _stored(self, df: DataFrame) -> DataFrame:
-        """Materialise a table that later steps read several times.
+        """Optionally materialise a latest state that later steps read several times.
 
-        The latest states feed many branches of one job; storing them once in
-        the cluster's checkpoint folder computes them once and keeps the plans
-        of later steps small, so planning stays fast and lineage is cut.
+        By default the states stay lazy: branches of one job share them through
+        exchange reuse, which is cheapest for one report. With ``materialize``
+        they are stored once in the cluster's checkpoint folder, which cuts the
+        lineage and keeps later plans small when many jobs run on one ``Layers``.
         """
         if not self.materialize:
             return df

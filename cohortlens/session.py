@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings: UTC calendar days, adaptive execution with skew splitting,
 # and a broadcast cut-off that adaptive execution checks against measured sizes.
+# Post-shuffle partitions are coalesced down to 256 KB rather than 1 MB: the
+# stages after the latest-state shuffle parse JSON and are CPU-bound, so small
+# inputs still get spread over the cores; large inputs are unaffected.
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
