@@ -9,10 +9,12 @@ written table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config as cfg
-from ..operators import cohort, forms, marts, quality, reports, scores, timeline
+from ..operators import cohort, forms, lineage, marts, quality, reports, scores, timeline
 from ..session import checkpoint_root, table_path
 from ..streaming import jobs as streams
 from ..sources import sinks, snapshot
@@ -250,7 +252,9 @@ def territory_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unit_summary_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the unit summary as a guarded UTF-8 CSV with header; return the rows."""
-    return sinks.export_csv(_unit_summary(_layers(spark, base_dir)), sinks.export_run_path(spark, "unit_summary_csv"))
+    return sinks.export_csv(
+        _unit_summary(_layers(spark, base_dir)), sinks.export_run_path(spark, "unit_summary_csv"), name="unit_summary"
+    )
 
 
 def small_cell_suppression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,7 +318,7 @@ def form_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def form_summary_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the form summary as a guarded UTF-8 CSV with header; return the rows."""
     summary = forms.form_summary(_form_cohort(_layers(spark, base_dir)))
-    return sinks.export_csv(summary, sinks.export_run_path(spark, "form_summary_csv"))
+    return sinks.export_csv(summary, sinks.export_run_path(spark, "form_summary_csv"), name="form_summary")
 
 
 def masked_roster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,6 +497,20 @@ def publish_curated_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.publish(_layers(spark, base_dir))
 
 
+def load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source file of this load: rows read and rejected, plus the export-log
+    entry count; appended as a new run of the append-only lineage table."""
+    x = _layers(spark, base_dir)
+    rid = sinks.run_id()
+    rows = lineage.load_lineage(
+        {"users": x.user_log, "journeys": x.journey_log, "sessions": x.session_log},
+        sinks.read_export_log(spark),
+        rid,
+        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+    )
+    return spark.read.parquet(sinks.append_run(spark, rows, "load_lineage"))
+
+
 # Streaming refresh ----------------------------------------------------------
 
 

@@ -8,9 +8,11 @@ old runs is left to the storage's lifecycle rules.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config as cfg
 from ..session import table_path
@@ -32,13 +34,37 @@ def guard_columns(df: DataFrame, deny: list[str] | None = None) -> None:
         raise ExportRefused(f"export refused: identifying columns {hits}")
 
 
-def export_csv(df: DataFrame, path: str, deny: list[str] | None = None) -> DataFrame:
+EXPORT_LOG = "export_log"
+
+
+def export_csv(df: DataFrame, path: str, deny: list[str] | None = None, name: str | None = None) -> DataFrame:
     """Write ``df`` as one UTF-8 CSV data set with a header at ``path``, after the
-    column guard. Nothing is written when the guard fails. Returns the written
-    rows read back under the frame's own schema."""
+    column guard. Nothing is written when the guard fails. Each export appends
+    one entry (name, path, rows, columns, time) to the export log. Returns the
+    written rows read back under the frame's own schema."""
     guard_columns(df, deny)
     df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    spark = df.sparkSession
+    written = spark.read.schema(df.schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    entry = written.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name or path.rstrip("/").rsplit("/", 1)[-1]).alias("export_name"),
+        F.lit(path).alias("path"),
+        "row_count",
+        F.lit(",".join(df.columns)).alias("columns"),
+        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("exported_at"),
+    )
+    entry.write.mode("errorifexists").parquet(table_path(spark, EXPORT_LOG, run_id()))
+    return written
+
+
+def read_export_log(spark: SparkSession) -> DataFrame | None:
+    """All export-log entries written below the output root, or None if none yet."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path(spark, EXPORT_LOG))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    return spark.read.parquet(table_path(spark, EXPORT_LOG, "*"))
 
 
 def export_run_path(spark: SparkSession, name: str) -> str:
@@ -46,6 +72,13 @@ def export_run_path(spark: SparkSession, name: str) -> str:
     return table_path(spark, "exports", name, run_id())
 
 
+def append_run(spark: SparkSession, df: DataFrame, name: str) -> str:
+    """Append ``df`` to the append-only table ``name`` as a new run folder."""
+    path = table_path(spark, name, f"run={run_id()}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_table(
     spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None, path: str | None = None
 ) -> DataFrame:
