@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import marts
+from ..session import checkpoint_root
 from ..sources.sinks import write_table
 from .layers import Layers
 
@@ -28,7 +29,8 @@ def publish(x: Layers) -> DataFrame:
     j = write_table(spark, x.journeys, "curated_journeys")
     s = write_table(spark, x.sessions, "curated_sessions")
     sc = write_table(spark, x.scores, "curated_scores")
-    rollup = marts.participant_rollup(p, j, s, sc, x.as_of)
+    checkpoint_root(spark)
+    rollup = marts.participant_rollup(p, j, s, sc, x.as_of).checkpoint(eager=True)
     builders = {
         "unit_monitoring_mart": marts.unit_monitoring_mart,
         "project_management_mart": marts.project_management_mart,

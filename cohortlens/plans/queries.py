@@ -30,6 +30,14 @@ def _rollup(x: Layers) -> DataFrame:
     return marts.participant_rollup(x.participants, x.journeys, x.sessions, x.scores, x.as_of)
 
 
+def _stored_rollup(x: Layers) -> DataFrame:
+    """The participant rollup stored once in the checkpoint folder, for jobs that
+    build several marts from it (one row per participant, far smaller than the
+    facts it summarises); later plans start from the stored rows."""
+    checkpoint_root(x.spark)
+    return _rollup(x).checkpoint(eager=True)
+
+
 # Latest state ---------------------------------------------------------------
 
 
@@ -465,7 +473,7 @@ def orphan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def mart_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconcile the three marts with the curated layer."""
     x = _layers(spark, base_dir)
-    r = _rollup(x)
+    r = _stored_rollup(x)
     return quality.check_marts(
         marts.unit_monitoring_mart(r, x.units, x.sessions, x.as_of),
         marts.project_management_mart(r, x.units, x.sessions, x.as_of),
