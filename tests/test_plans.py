@@ -71,3 +71,13 @@ def test_partitioned_snapshot_prunes(spark, x):
     text = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(period_end_date" in text
     assert q.count() == m.count()
+
+
+def test_share_of_total_has_no_global_window(spark, x):
+    from cohortlens.operators.quality import share_of_total
+
+    df = share_of_total(x.participants, "participant_master_id")
+    text = plan_text(df)
+    assert "Window" not in text and "CartesianProduct" not in text
+    rows = df.collect()
+    assert sum(r["participants"] for r in rows) == x.participants.count()
