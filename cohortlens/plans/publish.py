@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import marts
-from ..session import checkpoint_root
 from ..sources.sinks import write_table
 from .layers import Layers
 
@@ -29,8 +28,8 @@ def publish(x: Layers) -> DataFrame:
     j = write_table(spark, x.journeys, "curated_journeys")
     s = write_table(spark, x.sessions, "curated_sessions")
     sc = write_table(spark, x.scores, "curated_scores")
-    checkpoint_root(spark)
-    rollup = marts.participant_rollup(p, j, s, sc, x.as_of).checkpoint(eager=True)
+    # The rollup reads the stored curated tables, so its lineage is already short.
+    rollup = marts.participant_rollup(p, j, s, sc, x.as_of)
     builders = {
         "unit_monitoring_mart": marts.unit_monitoring_mart,
         "project_management_mart": marts.project_management_mart,
