@@ -34,6 +34,7 @@ class Layers:
         fmt: str = "parquet",
         latest: dict[str, DataFrame] | None = None,
         materialize: bool = False,
+        store_people: bool = True,
     ):
         self.spark = configure(spark)
         self.base_dir = base_dir.rstrip("/") if base_dir else ""
@@ -44,6 +45,7 @@ class Layers:
         # replace the ones rebuilt from the change logs.
         self._latest = latest or {}
         self.materialize = materialize
+        self.store_people = store_people
 
     @classmethod
     def from_latest(cls, spark: SparkSession, latest: dict[str, DataFrame], **kwargs) -> "Layers":
@@ -142,7 +144,11 @@ class Layers:
 
     @cached_property
     def adherence(self) -> DataFrame:
-        return cohort.adherence_status(self.dashboard_cohort)
+        """Classified cohort rows. Classification and the city filter use only
+        participant attributes, so the rows are the classified participants with
+        their sessions attached; both report branches share the participant frame."""
+        rows = cohort.with_sessions(self.classified_people, self.sessions)
+        return rows.select(*cohort.ADHERENCE_COLUMNS)
 
     @cached_property
     def adherent_rows(self) -> DataFrame:
@@ -155,8 +161,14 @@ class Layers:
     @cached_property
     def classified_people(self) -> DataFrame:
         """Cohort participants cleaned and classified; every one has at least one
-        cohort row and all classification inputs are participant attributes."""
-        return cohort.classify(self.cohort_people)
+        cohort row and all classification inputs are participant attributes.
+        Stored once per job when ``store_people`` is set, so jobs that read it
+        in several branches compute the latest states beneath it only once."""
+        people = cohort.classify(self.cohort_people)
+        if self.store_people:
+            checkpoint_root(self.spark)
+            return people.checkpoint(eager=True)
+        return people
 
     @cached_property
     def adherent_users(self) -> DataFrame:

@@ -22,8 +22,8 @@ from . import publish
 from .layers import Layers
 
 
-def _layers(spark: SparkSession, base_dir: str) -> Layers:
-    return Layers(spark, base_dir)
+def _layers(spark: SparkSession, base_dir: str, materialize: bool = False) -> Layers:
+    return Layers(spark, base_dir, materialize=materialize)
 
 
 def _rollup(x: Layers) -> DataFrame:
@@ -31,9 +31,13 @@ def _rollup(x: Layers) -> DataFrame:
 
 
 def _stored_rollup(x: Layers) -> DataFrame:
-    """The participant rollup stored once in the checkpoint folder, for jobs that
-    build several marts from it (one row per participant, far smaller than the
-    facts it summarises); later plans start from the stored rows."""
+    """The participant rollup stored once in the checkpoint folder.
+
+    Jobs that read the rollup in several branches would otherwise recompute it
+    (and the session shuffle beneath it) per branch: column pruning gives every
+    branch a differently pruned copy, so the shuffles cannot be reused. The
+    stored rollup has one row per participant, far smaller than the facts.
+    """
     checkpoint_root(x.spark)
     return _rollup(x).checkpoint(eager=True)
 
@@ -342,8 +346,8 @@ def unit_screening_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unit_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
-    x = _layers(spark, base_dir)
-    return marts.unit_engagement(_rollup(x), x.sessions)
+    x = _layers(spark, base_dir, materialize=True)
+    return marts.unit_engagement(_stored_rollup(x), x.sessions)
 
 
 def unit_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -360,33 +364,33 @@ def time_to_app(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unit_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    x = _layers(spark, base_dir)
-    return marts.unit_coverage(x.units, _rollup(x))
+    x = _layers(spark, base_dir, materialize=True)
+    return marts.unit_coverage(x.units, _stored_rollup(x))
 
 
 def city_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    x = _layers(spark, base_dir)
-    return marts.city_funnel(_rollup(x), x.units, x.sessions)
+    x = _layers(spark, base_dir, materialize=True)
+    return marts.city_funnel(_stored_rollup(x), x.units, x.sessions)
 
 
 def unit_monitoring_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly unit mart, written as a snapshot partitioned by period end date."""
-    x = _layers(spark, base_dir)
-    m = marts.unit_monitoring_mart(_rollup(x), x.units, x.sessions, x.as_of)
+    x = _layers(spark, base_dir, materialize=True)
+    m = marts.unit_monitoring_mart(_stored_rollup(x), x.units, x.sessions, x.as_of)
     return sinks.write_table(spark, m, "unit_monitoring_mart", partition_by=["period_end_date"])
 
 
 def project_management_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """City and global management mart, written as a snapshot."""
-    x = _layers(spark, base_dir)
-    m = marts.project_management_mart(_rollup(x), x.units, x.sessions, x.as_of)
+    x = _layers(spark, base_dir, materialize=True)
+    m = marts.project_management_mart(_stored_rollup(x), x.units, x.sessions, x.as_of)
     return sinks.write_table(spark, m, "project_management_mart", partition_by=["period_end_date"])
 
 
 def metric_export_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long export mart, written as a snapshot."""
-    x = _layers(spark, base_dir)
-    m = marts.metric_export_mart(_rollup(x), x.units, x.sessions, x.as_of)
+    x = _layers(spark, base_dir, materialize=True)
+    m = marts.metric_export_mart(_stored_rollup(x), x.units, x.sessions, x.as_of)
     return sinks.write_table(spark, m, "metric_export_mart", partition_by=["period_end_date"])
 
 
@@ -472,7 +476,7 @@ def orphan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mart_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconcile the three marts with the curated layer."""
-    x = _layers(spark, base_dir)
+    x = _layers(spark, base_dir, materialize=True)
     r = _stored_rollup(x)
     return quality.check_marts(
         marts.unit_monitoring_mart(r, x.units, x.sessions, x.as_of),
