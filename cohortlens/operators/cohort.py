@@ -82,7 +82,11 @@ def dashboard_cohort(
     cutoff: dt.datetime = cfg.DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Participant × session rows of the dashboard cohort."""
-    people = cohort_participants(participants, units, latest, cutoff)
+    return cohort_rows(cohort_participants(participants, units, latest, cutoff), sessions)
+
+
+def cohort_rows(people: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Cohort participants with their sessions, in the dashboard cohort's columns."""
     rows = with_sessions(people, sessions)
     return rows.withColumn("created_at_seconds", F.unix_seconds(F.col("created_at"))).select(*COHORT_COLUMNS)
 

@@ -133,14 +133,21 @@ class Layers:
 
     @cached_property
     def cohort_people(self) -> DataFrame:
-        """Cohort participants at participant grain, before sessions are attached."""
-        return cohort.cohort_participants(self.participants, self.units, self.latest_scores, self.cutoff)
+        """Cohort participants at participant grain, before sessions are attached.
+
+        Stored once per job when ``store_people`` is set (the default): attaching
+        sessions reads it twice (inner join and anti-join) and reports read it
+        again per user, so storing it computes the latest states beneath it once.
+        """
+        people = cohort.cohort_participants(self.participants, self.units, self.latest_scores, self.cutoff)
+        if self.store_people:
+            checkpoint_root(self.spark)
+            return people.checkpoint(eager=True)
+        return people
 
     @cached_property
     def dashboard_cohort(self) -> DataFrame:
-        return cohort.dashboard_cohort(
-            self.participants, self.sessions, self.units, self.latest_scores, self.cutoff
-        )
+        return cohort.cohort_rows(self.cohort_people, self.sessions)
 
     @cached_property
     def adherence(self) -> DataFrame:
@@ -161,14 +168,8 @@ class Layers:
     @cached_property
     def classified_people(self) -> DataFrame:
         """Cohort participants cleaned and classified; every one has at least one
-        cohort row and all classification inputs are participant attributes.
-        Stored once per job when ``store_people`` is set, so jobs that read it
-        in several branches compute the latest states beneath it only once."""
-        people = cohort.classify(self.cohort_people)
-        if self.store_people:
-            checkpoint_root(self.spark)
-            return people.checkpoint(eager=True)
-        return people
+        cohort row and all classification inputs are participant attributes."""
+        return cohort.classify(self.cohort_people)
 
     @cached_property
     def adherent_users(self) -> DataFrame:
