@@ -226,16 +226,19 @@ def domain_checks(
     names = {c.lower() for c in adh.columns} | {c.lower() for c in non.columns}
     required = all(c in {x.lower() for x in adherence.columns} for c in ["user_id", "protocol_status", "ubs_status"])
     sensitive = not (names & set(cfg.DOMAIN_SENSITIVE_COLUMNS))
-    schema_checks = check("required_columns", adh.limit(0), F.lit(not required)).unionByName(
-        check("no_sensitive_columns", adh.limit(0), F.lit(not sensitive))
-    )
+    # The column checks read the schemas only; they ride on the last row check's row.
+    schema_rows = check("users_subset", missing, F.lit(True)).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("required_columns").alias("check"), F.lit(required).alias("passed")),
+                F.struct(F.lit("no_sensitive_columns").alias("check"), F.lit(sensitive).alias("passed")),
+            )
+        ).alias("c")
+    ).select("c.check", "c.passed")
     return (
         check("adherent_pure", adh, st != cfg.ADHERENT)
         .unionByName(check("non_adherent_pure", non, st != cfg.NON_ADHERENT))
         .unionByName(check("after_cutoff", adh, F.col("created_at") < F.lit(cutoff)))
         .unionByName(check("users_subset", missing, F.lit(True)))
-        .unionByName(
-            schema_checks.select("check", F.when(F.col("check") == "required_columns", F.lit(required))
-                                 .otherwise(F.lit(sensitive)).alias("passed"))
-        )
+        .unionByName(schema_rows)
     )

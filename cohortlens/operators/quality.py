@@ -392,7 +392,10 @@ def check_marts(unit_mart: DataFrame, management_mart: DataFrame, export_mart: D
     )
     em = export_mart.agg(
         F.count_if(F.col("metric_status") == "INDISPONIVEL").alias("unavailable"),
-        F.count_if((F.col("metric_unit") == "AVG") & ~F.coalesce(F.col("metric_value").between(0, 27), F.lit(True))).alias("avg_bad"),
+        F.count_if(
+            ((F.col("metric_name") == "phq9_score_avg_ubs") & ~F.coalesce(F.col("metric_value").between(0, 27), F.lit(True)))
+            | ((F.col("metric_name") == "gad7_score_avg_ubs") & ~F.coalesce(F.col("metric_value").between(0, 21), F.lit(True)))
+        ).alias("avg_bad"),
         F.count_if(F.col("metric_name") == "participant_count_ubs").alias("export_unit_rows"),
     )
     pc = participants.agg(F.count_distinct("health_unit_key").alias("keys"), F.count(F.lit(1)).alias("participants"))

@@ -191,14 +191,17 @@ def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def participants_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of adherent participants per unit name."""
     return reports.participants_by_unit(_layers(spark, base_dir).adherent_users)
 
 
 def scores_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean current PHQ and GAD of adherent participants per unit name (unrounded)."""
     return reports.scores_by_unit(_layers(spark, base_dir).adherent_users)
 
 
 def completion_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session completion percentage of adherent participants per unit name (rows with a completion flag)."""
     return reports.completion_by_unit(_layers(spark, base_dir).adherent_rows)
 
 
@@ -212,53 +215,65 @@ def unit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: adherent participants, distinct units and mean scores rounded half-even."""
     return reports.city_summary(_layers(spark, base_dir).adherent_users)
 
 
 def gender_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adherent participants per display gender."""
     return reports.gender_distribution(_layers(spark, base_dir).adherent_users)
 
 
 def age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adherent participants per age band; all nine bands, zero-filled."""
     return reports.age_distribution(_demographics(_layers(spark, base_dir)))
 
 
 def severity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adherent participants in each moderate-or-above PHQ and GAD band, zero-filled."""
     return reports.severity_distribution(_layers(spark, base_dir).adherent_users)
 
 
 def severity_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit × moderate-or-above band counts per instrument, for units with such participants."""
     return reports.severity_by_unit(_layers(spark, base_dir).adherent_users)
 
 
 def severity_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of adherent participants at moderate or above, per unit and overall."""
     return reports.severity_prevalence(_layers(spark, base_dir).adherent_users)
 
 
 def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and unit: participants, distinct session numbers, completed rows and their ratio."""
     return reports.session_summary(_layers(spark, base_dir).adherent_rows)
 
 
 def session_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per adherent participant: sessions by number, completed ones and the completion rate."""
     return reports.session_progress(_layers(spark, base_dir).adherent_rows)
 
 
 def session_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per adherent participant and session number: the display status of the session."""
     return reports.session_timeline(_layers(spark, base_dir).adherent_rows)
 
 
 def non_adherence_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Governance figures on non-adherent participants: count, share, scores, missing-unit reasons."""
     x = _layers(spark, base_dir)
     people = cohort.non_adherent_rows(x.classified_people)
     return reports.non_adherence_kpis(people, x.adherent_users)
 
 
 def non_adherence_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-adherent participants per sign-up month, with the first and last sign-up time."""
     x = _layers(spark, base_dir)
     return reports.non_adherence_by_month(cohort.non_adherent_rows(x.classified_people))
 
 
 def territory_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-adherent rows per territorial status."""
     return reports.territory_status(_layers(spark, base_dir).non_adherent_rows)
 
 
@@ -275,11 +290,13 @@ def small_cell_suppression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def domain_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run-time guards on the adherent and non-adherent domains as (check, passed)."""
     x = _layers(spark, base_dir)
     return cohort.domain_checks(x.adherence, x.adherent_users, x.cutoff)
 
 
 def score_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per instrument family: cohort participants with a score, a dated score, several scores."""
     x = _layers(spark, base_dir)
     return quality.score_coverage(x.cohort_people, x.score_log)
 
@@ -293,23 +310,28 @@ def _form_cohort(x: Layers, baseline: bool = False) -> DataFrame:
 
 
 def form_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web-form users after the cutoff, not flagged, with gender, consent and first-form status."""
     x = _layers(spark, base_dir)
     return forms.form_users(x.latest_users, x.cutoff)
 
 
 def baseline_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: the first answer to each default baseline variable, one column each."""
     return forms.baseline_answers(_layers(spark, base_dir).latest_users)
 
 
 def enabled_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: number of enabled journeys and whether any is completed."""
     return forms.enabled_journeys(_layers(spark, base_dir).latest_journeys)
 
 
 def form_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web-form users with enabled journeys, ordered by sign-up date."""
     return _form_cohort(_layers(spark, base_dir))
 
 
 def form_cohort_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The web-form cohort with the three baseline answers."""
     return _form_cohort(_layers(spark, base_dir), baseline=True)
 
 
@@ -320,10 +342,12 @@ def form_cohort_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def form_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web-form cohort headline: patients, messaging on, form completed, mean journeys."""
     return forms.form_kpis(_form_cohort(_layers(spark, base_dir)))
 
 
 def form_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct patients and mean journeys per gender, messaging and form status."""
     return forms.form_summary(_form_cohort(_layers(spark, base_dir)))
 
 
@@ -334,6 +358,7 @@ def form_summary_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def masked_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The web-form cohort listed with ids cut to six characters."""
     return forms.masked_roster(_form_cohort(_layers(spark, base_dir)))
 
 
@@ -346,29 +371,35 @@ def unit_screening_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unit_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit key: participants, quality, baseline, recent activity, overdue, abandoned, completed journeys."""
     x = _layers(spark, base_dir, materialize=True)
     return marts.unit_engagement(_stored_rollup(x), x.sessions)
 
 
 def unit_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit key: mean first-form PHQ and GAD, closed-range band counts, non-OK scores."""
     return marts.unit_score_bands(_rollup(_layers(spark, base_dir)))
 
 
 def journey_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per journey: expected last session, highest completed session and whether it is complete."""
     x = _layers(spark, base_dir)
     return marts.journey_completion(x.journeys, x.sessions)
 
 
 def time_to_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per participant: days from sign-up to first app activity and the management mart's weight."""
     return marts.time_to_app(_rollup(_layers(spark, base_dir)))
 
 
 def unit_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and overall: units, units with an active journey, and the percentage."""
     x = _layers(spark, base_dir, materialize=True)
     return marts.unit_coverage(x.units, _stored_rollup(x))
 
 
 def city_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and overall: the participant funnel, quality and mean days to app."""
     x = _layers(spark, base_dir, materialize=True)
     return marts.city_funnel(_stored_rollup(x), x.units, x.sessions)
 
@@ -398,78 +429,96 @@ def metric_export_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw latest user documents against curated participants."""
     x = _layers(spark, base_dir)
     return quality.layer_counts(x.latest_users, x.participants)
 
 
 def test_city_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw spelling of a test city on user documents."""
     return quality.test_city_spellings(_layers(spark, base_dir).latest_users)
 
 
 def field_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per JSON path of the user document: documents carrying it, and as a scalar."""
     return quality.field_coverage(_layers(spark, base_dir).latest_users)
 
 
 def test_record_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user document: the test flag under the city, flags and audit policies."""
     return quality.flag_test_records(_layers(spark, base_dir).latest_users)
 
 
 def cutoff_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users before and after the cutoff, undated, flagged after it, and the curated test-flag split."""
     x = _layers(spark, base_dir)
     return quality.cutoff_audit(x.latest_users, x.participants, x.cutoff)
 
 
 def denominator_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post-cutoff user accounted for: flagged, with or without unit and score, zero residual."""
     x = _layers(spark, base_dir)
     return quality.denominator_waterfall(x.latest_users, x.participants, x.latest_scores, x.cutoff)
 
 
 def status_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of curated participants per quality flag, gender and risk value."""
     return quality.status_shares(_layers(spark, base_dir).participants)
 
 
 def participant_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated participant rows against distinct participant ids."""
     return quality.participant_counts(_layers(spark, base_dir).participants)
 
 
 def unit_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated participants per unit key, UNK_UHS included."""
     return quality.unit_key_counts(_layers(spark, base_dir).participants)
 
 
 def unit_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unit dimension listed by city and name."""
     return quality.unit_listing(_layers(spark, base_dir).units)
 
 
 def journey_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Journey totals and counts by type and by status."""
     return quality.journey_profile(_layers(spark, base_dir).journeys)
 
 
 def multi_journey_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty participants with most distinct journeys among those with more than one."""
     return quality.multi_journey(_layers(spark, base_dir).journeys, k=20)
 
 
 def session_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per journey id: sessions, participants and distinct session numbers."""
     return quality.session_profile(_layers(spark, base_dir).sessions)
 
 
 def completed_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per journey id over completed sessions: highest and mean number, participants."""
     return quality.completed_depth(_layers(spark, base_dir).sessions)
 
 
 def score_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per score type and source: count, mean, minimum and maximum."""
     return quality.score_profile(_layers(spark, base_dir).scores)
 
 
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores per type and quality flag."""
     return quality.score_quality(_layers(spark, base_dir).scores)
 
 
 def link_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Participants with and without a journey, and with and without a score."""
     x = _layers(spark, base_dir)
     return quality.link_coverage(x.participants, x.journeys, x.scores)
 
 
 def orphan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions whose participant and journey pair has no curated journey."""
     x = _layers(spark, base_dir)
     return quality.orphan_sessions(x.sessions, x.journeys)
 
@@ -491,15 +540,18 @@ def mart_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inactivity_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active journeys with no app access in the last 14 days."""
     return timeline.inactivity_alerts(_layers(spark, base_dir).journeys, cfg.DEFAULT_AS_OF_TS, 14)
 
 
 def participant_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clinical scores and operational journey and session events in one table."""
     x = _layers(spark, base_dir)
     return timeline.participant_timeline(x.score_log, x.journey_log, x.session_log)
 
 
 def approx_unit_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct participants per unit with any session activity (HyperLogLog)."""
     x = _layers(spark, base_dir)
     return timeline.approx_unit_reach(x.participants, x.session_log)
 
