@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as cfg
+from ..functions.memo import per_context
 
 # Typed columns of the stacked fact frame; each branch fills what it has.
 _STACK = {
@@ -42,22 +43,19 @@ _STACK = {
 }
 
 
-def _stack_branch(df: DataFrame, **cols) -> DataFrame:
+def _stack_cols(**cols) -> list:
+    """The stacked frame's full column list, typed NULLs where a branch has no value."""
     out = []
     for name, typ in _STACK.items():
         c = cols.get(name)
         out.append((c if c is not None else F.lit(None)).cast(typ).alias(name))
-    return df.select(*out)
+    return out
 
 
-def journey_facts(journeys: DataFrame, sessions: DataFrame, as_of: dt.date = cfg.DEFAULT_AS_OF) -> DataFrame:
-    """One row per (participant, journey id) seen in journeys or sessions.
-
-    Journeys and sessions are stacked and grouped once on the two keys; the
-    session side is combined map-side, so a heavy account costs no skewed join.
-    """
+@per_context
+def _journey_fact_exprs(as_of: dt.date):
     recent_from = F.date_sub(F.lit(as_of), 7)
-    j = journeys.select(
+    j = [
         "participant_master_id",
         "journey_id",
         F.lit(1).alias("is_journey"),
@@ -67,8 +65,8 @@ def journey_facts(journeys: DataFrame, sessions: DataFrame, as_of: dt.date = cfg
         F.lit(None).cast("long").alias("session_number"),
         F.lit(None).cast("boolean").alias("is_completed"),
         F.lit(None).cast("string").alias("session_status"),
-    )
-    s = sessions.select(
+    ]
+    s = [
         "participant_master_id",
         "journey_id",
         F.lit(0).alias("is_journey"),
@@ -78,35 +76,42 @@ def journey_facts(journeys: DataFrame, sessions: DataFrame, as_of: dt.date = cfg
         "session_number",
         "is_completed",
         "session_status",
-    )
+    ]
     status = F.col("journey_status")
     upd = F.col("journey_updated_at")
     is_j = F.col("is_journey") == 1
+    aggs = [
+        F.count_if(is_j).alias("journey_rows"),
+        F.count_if(~is_j).alias("session_rows"),
+        F.max("last_session_number").alias("last_session_number"),
+        F.coalesce(F.max(F.when(F.col("is_completed"), F.col("session_number"))), F.lit(0)).alias("max_completed"),
+        F.bool_or(F.col("session_number") >= 1).alias("has_baseline"),
+        F.bool_or(F.col("session_status") == "OVERDUE").alias("has_overdue"),
+        F.bool_or(status == "ACTIVE").alias("has_active"),
+        F.bool_or((status == "ACTIVE") & (upd.isNull() | (F.to_date(upd) >= recent_from))).alias("has_active_recent"),
+        F.bool_or(status == "INACTIVE").alias("has_inactive"),
+        F.min(upd).alias("first_journey_update"),
+    ]
+    complete = (F.col("journey_rows") > 0) & F.coalesce(
+        (F.col("last_session_number") > 0) & (F.col("max_completed") >= F.col("last_session_number")),
+        F.lit(False),
+    )
+    return j, s, aggs, complete
+
+
+def journey_facts(journeys: DataFrame, sessions: DataFrame, as_of: dt.date = cfg.DEFAULT_AS_OF) -> DataFrame:
+    """One row per (participant, journey id) seen in journeys or sessions.
+
+    Journeys and sessions are stacked and grouped once on the two keys; the
+    session side is combined map-side, so a heavy account costs no skewed join.
+    """
+    j_cols, s_cols, aggs, complete = _journey_fact_exprs(as_of)
     return (
-        j.unionByName(s)
+        journeys.select(*j_cols)
+        .unionByName(sessions.select(*s_cols))
         .groupBy("participant_master_id", "journey_id")
-        .agg(
-            F.count_if(is_j).alias("journey_rows"),
-            F.count_if(~is_j).alias("session_rows"),
-            F.max("last_session_number").alias("last_session_number"),
-            F.coalesce(F.max(F.when(F.col("is_completed"), F.col("session_number"))), F.lit(0)).alias("max_completed"),
-            F.bool_or(F.col("session_number") >= 1).alias("has_baseline"),
-            F.bool_or(F.col("session_status") == "OVERDUE").alias("has_overdue"),
-            F.bool_or(status == "ACTIVE").alias("has_active"),
-            F.bool_or((status == "ACTIVE") & (upd.isNull() | (F.to_date(upd) >= recent_from))).alias(
-                "has_active_recent"
-            ),
-            F.bool_or(status == "INACTIVE").alias("has_inactive"),
-            F.min(upd).alias("first_journey_update"),
-        )
-        .withColumn(
-            "is_complete",
-            (F.col("journey_rows") > 0)
-            & F.coalesce(
-                (F.col("last_session_number") > 0) & (F.col("max_completed") >= F.col("last_session_number")),
-                F.lit(False),
-            ),
-        )
+        .agg(*aggs)
+        .withColumn("is_complete", complete)
     )
 
 
@@ -120,25 +125,16 @@ def journey_completion(journeys: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def participant_rollup(
-    participants: DataFrame,
-    journeys: DataFrame,
-    sessions: DataFrame,
-    scores: DataFrame,
-    as_of: dt.date = cfg.DEFAULT_AS_OF,
-) -> DataFrame:
-    """One row per curated participant with every fact the marts count."""
-    base = _stack_branch(
-        participants,
+@per_context
+def _rollup_exprs():
+    base = _stack_cols(
         participant_master_id=F.col("participant_master_id"),
         is_base=F.lit(True),
         health_unit_key=F.col("health_unit_key"),
         record_quality_flag=F.col("record_quality_flag"),
         created_at=F.col("created_at"),
     )
-    jf = journey_facts(journeys, sessions, as_of)
-    facts = _stack_branch(
-        jf,
+    facts = _stack_cols(
         participant_master_id=F.col("participant_master_id"),
         journey_rows=F.col("journey_rows"),
         session_rows=F.col("session_rows"),
@@ -151,8 +147,7 @@ def participant_rollup(
         complete_journeys=F.col("is_complete").cast("long"),
     )
     form = F.col("score_source") == "FORM_INITIAL"
-    sc = _stack_branch(
-        scores,
+    scored = _stack_cols(
         participant_master_id=F.col("participant_master_id"),
         score_rows=F.lit(1),
         form_phq=F.when(form & (F.col("score_type") == "PHQ"), F.col("score_value")),
@@ -163,52 +158,62 @@ def participant_rollup(
     phq, gad = F.col("form_phq"), F.col("form_gad")
 
     def band(c, lo, hi=None):
-        cond = c >= lo if hi is None else c.between(lo, hi)
-        return F.count_if(cond)
-
-    rolled = (
-        base.unionByName(facts)
-        .unionByName(sc)
-        .groupBy("participant_master_id")
-        .agg(
-            F.bool_or(F.col("is_base")).alias("is_base"),
-            F.max("health_unit_key").alias("health_unit_key"),
-            F.max("record_quality_flag").alias("record_quality_flag"),
-            F.max("created_at").alias("created_at"),
-            F.coalesce(F.sum("journey_rows"), F.lit(0)).alias("journeys"),
-            F.coalesce(F.sum("session_rows"), F.lit(0)).alias("sessions"),
-            F.coalesce(F.sum("score_rows"), F.lit(0)).alias("scores"),
-            F.coalesce(F.bool_or("has_baseline"), F.lit(False)).alias("baseline"),
-            F.coalesce(F.bool_or("has_overdue"), F.lit(False)).alias("overdue"),
-            F.coalesce(F.bool_or("has_active"), F.lit(False)).alias("active"),
-            F.coalesce(F.bool_or("has_active_recent"), F.lit(False)).alias("active_recent"),
-            F.coalesce(F.bool_or("has_inactive"), F.lit(False)).alias("abandoned"),
-            F.min("first_journey_update").alias("first_journey_update"),
-            F.coalesce(F.sum("complete_journeys"), F.lit(0)).alias("completed_journeys"),
-            F.coalesce(F.bool_or("form_score"), F.lit(False)).alias("with_score"),
-            F.sum(phq).alias("phq_sum"),
-            F.count(phq).alias("phq_n"),
-            F.sum(gad).alias("gad_sum"),
-            F.count(gad).alias("gad_n"),
-            band(phq, 0, 4).alias("phq_0_4"),
-            band(phq, 5, 9).alias("phq_5_9"),
-            band(phq, 10, 14).alias("phq_10_14"),
-            band(phq, 15, 19).alias("phq_15_19"),
-            band(phq, 20).alias("phq_20_up"),
-            band(gad, 0, 4).alias("gad_0_4"),
-            band(gad, 5, 9).alias("gad_5_9"),
-            band(gad, 10, 14).alias("gad_10_14"),
-            band(gad, 15).alias("gad_15_up"),
-            F.count_if(F.col("score_not_ok")).alias("score_warnings"),
-        )
-        .where(F.col("is_base"))
-        .drop("is_base")
-    )
-    days = F.datediff(F.to_date("first_journey_update"), F.to_date("created_at"))
+        return F.count_if(c >= lo if hi is None else c.between(lo, hi))
+
+    aggs = [
+        F.bool_or(F.col("is_base")).alias("is_base"),
+        F.max("health_unit_key").alias("health_unit_key"),
+        F.max("record_quality_flag").alias("record_quality_flag"),
+        F.max("created_at").alias("created_at"),
+        F.coalesce(F.sum("journey_rows"), F.lit(0)).alias("journeys"),
+        F.coalesce(F.sum("session_rows"), F.lit(0)).alias("sessions"),
+        F.coalesce(F.sum("score_rows"), F.lit(0)).alias("scores"),
+        F.coalesce(F.bool_or("has_baseline"), F.lit(False)).alias("baseline"),
+        F.coalesce(F.bool_or("has_overdue"), F.lit(False)).alias("overdue"),
+        F.coalesce(F.bool_or("has_active"), F.lit(False)).alias("active"),
+        F.coalesce(F.bool_or("has_active_recent"), F.lit(False)).alias("active_recent"),
+        F.coalesce(F.bool_or("has_inactive"), F.lit(False)).alias("abandoned"),
+        F.min("first_journey_update").alias("first_journey_update"),
+        F.coalesce(F.sum("complete_journeys"), F.lit(0)).alias("completed_journeys"),
+        F.coalesce(F.bool_or("form_score"), F.lit(False)).alias("with_score"),
+        F.sum(phq).alias("phq_sum"),
+        F.count(phq).alias("phq_n"),
+        F.sum(gad).alias("gad_sum"),
+        F.count(gad).alias("gad_n"),
+        band(phq, 0, 4).alias("phq_0_4"),
+        band(phq, 5, 9).alias("phq_5_9"),
+        band(phq, 10, 14).alias("phq_10_14"),
+        band(phq, 15, 19).alias("phq_15_19"),
+        band(phq, 20).alias("phq_20_up"),
+        band(gad, 0, 4).alias("gad_0_4"),
+        band(gad, 5, 9).alias("gad_5_9"),
+        band(gad, 10, 14).alias("gad_10_14"),
+        band(gad, 15).alias("gad_15_up"),
+        F.count_if(F.col("score_not_ok")).alias("score_warnings"),
+    ]
+    days = F.datediff(F.to_date("first_journey_update"), F.to_date("created_at")).cast("long").alias("days_to_app")
     weight = (
         F.greatest(F.col("sessions"), F.lit(1)) * F.greatest(F.col("journeys"), F.lit(1)) * F.greatest(F.col("scores"), F.lit(1))
+    ).cast("long").alias("weight")
+    return base, facts, scored, aggs, [days, weight]
+
+
+def participant_rollup(
+    participants: DataFrame,
+    journeys: DataFrame,
+    sessions: DataFrame,
+    scores: DataFrame,
+    as_of: dt.date = cfg.DEFAULT_AS_OF,
+) -> DataFrame:
+    """One row per curated participant with every fact the marts count."""
+    base, facts, scored, aggs, derived = _rollup_exprs()
+    stacked = (
+        participants.select(*base)
+        .unionByName(journey_facts(journeys, sessions, as_of).select(*facts))
+        .unionByName(scores.select(*scored))
     )
-    return rolled.withColumn("days_to_app", days.cast("long")).withColumn("weight", weight.cast("long"))
+    rolled = stacked.groupBy("participant_master_id").agg(*aggs).where(F.col("is_base")).drop("is_base")
+    return rolled.select("*", *derived)
 
 
 def _overdue_sessions(sessions: DataFrame) -> DataFrame:
