@@ -52,23 +52,47 @@ def cohort_participants(
     return p.join(u, "health_unit_key", "left").join(s, "user_id", "left")
 
 
-def with_sessions(people: DataFrame, sessions: DataFrame) -> DataFrame:
+def heavy_owners(counts: DataFrame, share: float) -> DataFrame:
+    """Owners holding at least ``share`` of all rows, from per-owner counts.
+
+    At most ``1 / share`` owners can qualify, so the result has a proven size
+    bound and may be broadcast. The total is a scalar subquery, computed once.
+    """
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= total * F.lit(share)).select("user_id", F.lit(True).alias("heavy"))
+
+
+def with_sessions(
+    people: DataFrame, sessions: DataFrame, salt_buckets: int = 16, heavy_share: float = 0.001
+) -> DataFrame:
     """Attach each participant's sessions; a participant without sessions keeps one
     row with NULL session columns.
 
-    Written as an inner join plus an anti-join rather than one outer join: the
-    inner join lets adaptive execution split a participant that owns a large
-    share of all sessions, which an outer join from the participant side cannot.
+    One account may own a large share of all sessions. Owners holding at least
+    ``heavy_share`` of the sessions are found from per-owner counts (a partial
+    aggregation); their sessions are spread over ``salt_buckets`` by a hash of
+    the session id and their participant row is repeated once per bucket, so
+    no join task receives a whole heavy account. Participants without sessions
+    come from an anti-join on the same counts.
     """
     s = sessions.select(
         F.col("participant_master_id").alias("user_id"),
         F.col("session_number").alias("sessionNumber"),
         F.col("is_completed").alias("isCompleted"),
         F.col("event_timestamp").cast("string").alias("completedDate"),
+        "session_document_id",
     )
-    matched = people.join(s, "user_id", "inner")
-    owners = s.select("user_id").distinct()
-    alone = people.join(owners, "user_id", "left_anti").select(
+    counts = s.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    heavy = F.broadcast(heavy_owners(counts, heavy_share))
+    is_heavy = F.coalesce(F.col("heavy"), F.lit(False))
+    salted_sessions = s.join(heavy, "user_id", "left").withColumn(
+        "salt", F.when(is_heavy, F.pmod(F.xxhash64("session_document_id"), F.lit(salt_buckets))).otherwise(F.lit(0))
+    ).drop("heavy", "session_document_id")
+    salted_people = people.join(heavy, "user_id", "left").withColumn(
+        "salt", F.explode(F.when(is_heavy, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("heavy")
+    matched = salted_people.join(salted_sessions, ["user_id", "salt"], "inner").drop("salt")
+    alone = people.join(counts.select("user_id"), "user_id", "left_anti").select(
         "*", *[F.lit(None).cast(t).alias(c) for c, t in SESSION_COLUMNS.items()]
     )
     return matched.unionByName(alone)

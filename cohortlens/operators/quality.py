@@ -123,17 +123,17 @@ def cutoff_audit(latest_users: DataFrame, participants: DataFrame, cutoff: dt.da
 def share_of_total(df: DataFrame, column: str, attribute: str | None = None) -> DataFrame:
     """Count and 1-decimal percentage (halves away from zero) per value of a column.
 
-    The column may have many values, so the total is a one-row global
-    aggregate broadcast on a constant key rather than a whole-table window,
-    which would move every group into one task.
+    The column may have many values, so the total is a scalar subquery
+    (computed once) rather than a whole-table window, which would move every
+    group into one task.
     """
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("participants"))
-    total = df.agg(F.count(F.lit(1)).alias("total")).withColumn("k", F.lit(1))
-    return counts.withColumn("k", F.lit(1)).join(F.broadcast(total), "k").select(
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.select(
         F.lit(attribute or column).alias("attribute"),
         "value",
         "participants",
-        F.round(F.lit(100.0) * F.col("participants") / F.col("total"), 1).alias("pct"),
+        F.round(F.lit(100.0) * F.col("participants") / total, 1).alias("pct"),
     )
 
 

@@ -78,6 +78,6 @@ def test_share_of_total_has_no_global_window(spark, x):
 
     df = share_of_total(x.participants, "participant_master_id")
     text = plan_text(df)
-    assert "Window" not in text and "CartesianProduct" not in text
+    assert "Window" not in text and "CartesianProduct" not in text and "NestedLoopJoin" not in text
     rows = df.collect()
     assert sum(r["participants"] for r in rows) == x.participants.count()
