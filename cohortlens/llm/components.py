@@ -1,0 +1,32 @@
+"""Connected components of a large edge list, as joins and groupings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (a, b) with the smallest node it can reach.
+
+    Returns (id, component). Alternates two steps until nothing changes: each
+    node hands its smallest neighbour to its larger neighbours, then to its
+    smaller ones, which leaves stars around the smallest nodes after about
+    log(n) turns. Only edges are shuffled, and each turn is checkpointed, so a
+    lost executor costs one turn. No node's neighbours are ever gathered.
+    """
+    now = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
+    state = None
+    while True:
+        both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        large = large.where("u <> v").distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
+        now = small.select("e.u", "e.v").where("u <> v").distinct().checkpoint()
+        before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+    return now.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        now.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
