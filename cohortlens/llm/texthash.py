@@ -19,8 +19,8 @@ PIECE = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _AS_IS = np.arange(256, dtype=np.uint8)
-_LOWER = _AS_IS.copy()
-_LOWER[65:91] += 32
+LOWER = _AS_IS.copy()
+LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -48,11 +48,7 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 def ranges_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair, from one pass of prefix sums.
-
-    The prefix sums restart every ``PIECE`` values, so each range may be at most
-    that long unless all values fit one piece.
-    """
+    """Hash of ``values[start:end]`` for each pair, from one pass of prefix sums."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(values) + 1)[starts])
@@ -70,7 +66,7 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), at
 
 
-def _cut(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+def pieces(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Pieces (first row, last row + 1, first byte, last byte + 1); texts beyond ``PIECE`` come in parts cut at white space."""
     row, rows = 0, len(at) - 1
     while row < rows:
@@ -90,10 +86,10 @@ def _cut(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]
         row += 1
 
 
-def word_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; a word never runs over one of the ``edges``."""
+def word_spans(data: np.ndarray, edges: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are not ``apart``; none runs over one of the ``edges``."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(apart[data], out=inside[:-1])
     first, last = inside[:-1].copy(), inside[:-1].copy()
     cut = np.zeros(len(data) + 1, bool)
     cut[edges] = True
@@ -108,10 +104,10 @@ def word_hashes(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, in
     ``lower`` turns A-Z into a-z first. All words of a row come in one step.
     """
     data, at = buffers(column)
-    table = _LOWER if lower else _AS_IS
+    table = LOWER if lower else _AS_IS
     held: list[np.ndarray] = []
     held_row = -1
-    for row, end_row, lo, hi in _cut(data, at):
+    for row, end_row, lo, hi in pieces(data, at):
         if held and row != held_row:
             words = np.concatenate(held)
             yield held_row, held_row + 1, words, np.array([len(words)])
