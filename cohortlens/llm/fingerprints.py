@@ -111,8 +111,12 @@ def fingerprints(texts: list[str]) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal slots, less what chance gives: 0 to 1 for each pair of rows."""
-    return np.maximum(0, (np.mean(a == b, axis=-1) - 1 / 256) / (1 - 1 / 256))
+    """Share of the text that two have in common, 0 to 1, for each pair of rows.
+
+    Equal slots, less what chance gives, estimate common bands over all bands.
+    """
+    both = np.maximum(0, (np.mean(a == b, axis=-1) - 1 / 256) / (1 - 1 / 256))
+    return 2 * both / (1 + both)
 
 
 def fingerprinted(rows: DataFrame, text: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
@@ -160,4 +164,5 @@ def first_alike(marked: DataFrame, fingerprint: str = "fingerprint", width: int
     first = bands.groupBy("band").agg(F.min(F.struct("doc_id", "mark")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = bands.join(first, "band").where(F.col("first.doc_id") < F.col("doc_id")).select("doc_id", "mark", "first").distinct()
     equal = sum(((F.substring("mark", 1 + 2 * k, 2) == F.substring("first.mark", 1 + 2 * k, 2)).cast("int") for k in range(SLOTS)), F.lit(0))
-    return pairs.where((equal / SLOTS - 1 / 256) / (1 - 1 / 256) >= least).groupBy("doc_id").agg(F.min("first.doc_id").alias("twin"))
+    both = (equal / SLOTS - 1 / 256) / (1 - 1 / 256)
+    return pairs.where(2 * both / (1 + both) >= least).groupBy("doc_id").agg(F.min("first.doc_id").alias("twin"))

@@ -19,7 +19,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 500_000
 RULE_SCHEMA = "rule string, action string, rank int, pattern string, tokens array<string>"
 # Path and host words that block a page where no host rule holds.
-BLOCKED_WORDS = ["ads", "adult", "advert", "casino", "gambling", "login", "porn", "spam", "tracker", "viagra", "xxx"]
+BLOCKED_WORDS = ["ads", "adult", "advert", "bets", "casino", "gambling", "login", "porn", "spam", "tracker", "viagra", "xxx"]
 
 
 def host_rule(rule: str, action: str) -> tuple[str, str, int, str, list[str]]:
