@@ -4,7 +4,7 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
 of at least a threshold. Candidates come from hash tables whose keys join one
 band of a first collection of minhashes with one band of a second: 2 x 16 bands
 of three minhashes give 256 tables of six, for 96 minhashes a text instead of
-1,536. A pair at exactly 0.75 is missed by all tables with a probability of
+1,536 (224 more only refine the comparison below). A pair at exactly 0.75 is missed by all tables with a probability of
 about 0.0003, one at 0.8 with 0.00002. Every link is confirmed on full sets.
 
 Equal sets are one class from the start. Each class is then compared with the
@@ -35,7 +35,8 @@ BAND_ROWS = 3
 GROUP = 512
 # Table entries with more texts than this are keyed by a further band.
 TABLE_ENTRY = 2000
-HASHES = 2 * BANDS * BAND_ROWS
+# Minhashes by which pairs are compared before their texts are; the first 2 x BANDS x BAND_ROWS also make the bands.
+HASHES = 320
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -70,13 +71,14 @@ def _sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     marks = np.zeros((len(sets), HASHES), np.uint8)
     for k, seed in enumerate(seeds):
         low = np.minimum.reduceat((values ^ seed) * (seed | np.uint64(1)), starts)
-        keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + low)
+        if k < 2 * BANDS * BAND_ROWS:
+            keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + low)
         marks[:, k] = mix(low) >> np.uint64(56)
     return keys, marks
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, two sums that identify the shingle set, its band keys and minhash bytes."""
+    """Per row: doc_id, n_shingles, two sums that identify the shingle set, its band keys, and both kinds of hash in short."""
 
     def packed(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
         full = [len(s) > 0 for s in sets]
@@ -88,7 +90,7 @@ def signatures(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             ids, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
             pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * 2 * BANDS, keys.ravel()),
-            pa.array([m.tobytes() for m in marks], pa.binary()),
+            pa.array([m.tobytes() + k.astype(np.uint32).tobytes() for m, k in zip(marks, keys)], pa.binary()),
         ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "marks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _tables(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(slot, doc_id) for each table key that at least two texts may share, and the shared (doc_id, band, value).
+    """(slot, x, y, doc_id) for each table key of two bands that may be shared, and the shared (doc_id, band, value).
 
     Bands that no other text shares are dropped before the two collections are
     paired, so texts without neighbours never reach the tables.
@@ -119,18 +121,18 @@ def _tables(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     both = alive.groupBy("doc_id").agg(F.collect_list(F.struct("band", "value")).alias("bands"))  # 2 x BANDS at most
     slots = both.select("doc_id", F.explode(F.filter("bands", lambda x: x["band"] < BANDS)).alias("x"), "bands").select(
         "doc_id", "x", F.explode(F.filter("bands", lambda x: x["band"] >= BANDS)).alias("y"))
-    return slots.select("doc_id", F.xxhash64("x", "y").alias("slot")), alive
+    return slots.select("doc_id", F.col("x.band").cast("byte").alias("x"), F.col("y.band").cast("byte").alias("y"), F.xxhash64("x", "y").alias("slot")), alive
 
 
 def _undecided(slots: DataFrame, alive: DataFrame, found: DataFrame) -> DataFrame:
-    """(slot, doc_id, component) of table entries that hold more than one component.
+    """(slot, used, doc_id, component) of table entries that hold more than one component; ``used`` lists their bands.
 
     An entry of more than TABLE_ENTRY texts is divided by one more band, up to
     three times; a pair at the threshold shares none of the other bands with a
     probability of about 0.0000001.
     """
     rows = slots.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "slot", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "slot", F.array("x", "y").alias("used"), "doc_id", F.coalesce("component", "doc_id").alias("component"))
 
     def mixed(rows: DataFrame) -> DataFrame:
         entries = rows.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
@@ -142,7 +144,8 @@ def _undecided(slots: DataFrame, alive: DataFrame, found: DataFrame) -> DataFram
         large = rows.where(F.col("texts") > TABLE_ENTRY).drop("texts")
         if large.isEmpty():
             return done
-        rows = mixed(large.join(alive, "doc_id").select(F.xxhash64("slot", "band", "value").alias("slot"), "doc_id", "component"))
+        further = large.join(alive.withColumn("band", F.col("band").cast("byte")), "doc_id").where(~F.array_contains("used", F.col("band")))
+        rows = mixed(further.select(F.xxhash64("slot", "band", "value").alias("slot"), F.array_append("used", F.col("band")).alias("used"), "doc_id", "component"))
         done = done.unionByName(rows.where(F.col("texts") <= TABLE_ENTRY).drop("texts"))
     return done.unionByName(rows.where(F.col("texts") > TABLE_ENTRY).drop("texts"))
 
@@ -151,28 +154,41 @@ def _likely(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Distinct (a, b) of two components in one table entry whose minhashes agree often enough.
 
     The bound lies 3.7 standard deviations below the agreement of a pair at the
-    threshold. Only pairs above it leave the task.
+    threshold. Only pairs above it leave the task, and of the many entries that a
+    pair may share, only the one of its first common bands reports it.
     """
     share = percent / 100
     least = int(HASHES * share - 3.7 * (HASHES * share * (1 - share)) ** 0.5)
 
-    def compare(part: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
+    def reports(used: list[int], same: np.ndarray) -> np.ndarray:
+        """Whether the entry of the bands ``used`` is the one to report pairs that agree in the bands ``same``."""
+        same = same.copy()
+        own = (np.argmax(same[:, :BANDS], axis=1) == used[0]) & (np.argmax(same[:, BANDS:], axis=1) + BANDS == used[1])
+        for k in range(2, len(used)):
+            same[:, used[:k]] = False
+            own &= np.argmax(same, axis=1) == used[k]
+        return own
+
+    def compare(used: list[int], part: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
         """part: columns doc_id, component and n_shingles of one entry."""
+        bands = np.ascontiguousarray(marks[:, HASHES:]).view(np.uint32)
         for k in range(len(part) - 1):
             rest = part[k + 1:]
             at = np.flatnonzero((rest[:, 1] != part[k, 1]) & (100 * np.minimum(rest[:, 2], part[k, 2]) >= percent * np.maximum(rest[:, 2], part[k, 2])))
             if len(at):
-                at = at[np.count_nonzero(marks[k + 1:][at] == marks[k], axis=1) >= least]
+                at = at[np.count_nonzero(marks[k + 1:, :HASHES][at] == marks[k, :HASHES], axis=1) >= least]
+                at = at[reports(used, bands[k + 1:][at] == bands[k])]
                 yield np.column_stack([np.full(len(at), part[k, 0]), rest[at, 0]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, part, marks = np.zeros(0, np.int64), np.zeros((0, 3), np.int64), np.zeros((0, HASHES), np.uint8)
+        width = HASHES + 8 * BANDS
+        slots, used, part, marks = np.zeros(0, np.int64), [], np.zeros((0, 3), np.int64), np.zeros((0, width), np.uint8)
 
         def out(upto: int) -> pa.RecordBatch:
             cuts = [0, *(np.flatnonzero(np.diff(slots[:upto])) + 1), upto]
             found = [np.zeros((0, 2), np.int64)]
             for lo, hi in zip(cuts[:-1], cuts[1:]):
-                found += compare(part[lo:hi], marks[lo:hi])
+                found += compare(used[lo], part[lo:hi], marks[lo:hi])
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -181,16 +197,17 @@ def _likely(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                 continue
             slots = np.concatenate([slots, batch.column(0).to_numpy()])
             part = np.concatenate([part, np.column_stack([batch.column(k).to_numpy() for k in (1, 2, 3)])])
-            marks = np.concatenate([marks, np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, HASHES)])
+            marks = np.concatenate([marks, np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, width)])
+            used += batch.column(5).to_pylist()
             last = int(np.searchsorted(slots, slots[-1]))  # this entry may go on in the next batch
             if last:
                 yield out(last)
-                slots, part, marks = slots[last:], part[last:], marks[last:]
+                slots, used, part, marks = slots[last:], used[last:], part[last:], marks[last:]
         if len(slots):
             yield out(len(slots))
 
     return rows.join(classes.select("doc_id", "n_shingles", "marks"), "doc_id").select(
-        "slot", "doc_id", "component", "n_shingles", "marks").repartition("slot").sortWithinPartitions("slot").mapInArrow(
+        "slot", "doc_id", "component", "n_shingles", "marks", F.col("used").cast("array<int>")).repartition("slot").sortWithinPartitions("slot").mapInArrow(
         run, "a long, b long").distinct()
 
 
@@ -232,7 +249,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     doc_id that a chain of links reaches, its own included) and kept (whether
     that is its own id). Texts without words and nulls have no shingles and stay
     on their own. Rows that share an id count as linked. A row without an id is
-    kept and has no component. Other columns are ignored.
+    kept. Other columns are ignored.
     """
     prepare(docs.sparkSession)
     signed = signatures(docs).checkpoint()

@@ -176,10 +176,10 @@ def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
     prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = 1 + int(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
-    known = docs.where("doc_id is not null and text is not null")
+    known = docs.where("doc_id is not null")
     gathered = lambda places: places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
     anchored = gathered(_anchored(known, size // 2, parts)).checkpoint()
-    dealt = docs.repartition("doc_id")
+    dealt = known.repartition("doc_id")  # one shuffle of the texts serves both joins
     later = gathered(_later(dealt.join(anchored, "doc_id"), size, parts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,4 +211,5 @@ def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
                     texts[row] = b" ".join(kept)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    return dealt.join(later, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    alone = docs.where("doc_id is null").withColumn("places", F.lit(None).cast("array<binary>"))
+    return dealt.join(later, "doc_id", "left").unionByName(alone).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
