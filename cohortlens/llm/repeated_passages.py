@@ -174,7 +174,9 @@ def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
     held against itself. Other columns are ignored.
     """
     prepare(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    kinds = dict(docs.dtypes)
+    # No cast where none is needed: it would keep Spark from seeing that both joins read the same shuffle.
+    docs = docs.select(*(c if kinds[c] == kind else F.col(c).cast(kind) for c, kind in (("doc_id", "bigint"), ("text", "string"))))
     parts = 1 + int(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
     known = docs.where("doc_id is not null")
     gathered = lambda places: places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
