@@ -28,6 +28,7 @@ WORDS = 20
 # Characters of text per part of the index; a part holds about a fifth as many hashes.
 PART_CHARS = 20_000_000
 _PACKED = "part int, ids binary, counts binary, steps binary, hashes binary"
+_REPLIES = "part int, ids binary, counts binary, places binary"
 _PLACES = "doc_id long, places binary"
 
 
@@ -82,12 +83,42 @@ def _parts(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[np.n
         yield joined()
 
 
-def _places(ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """A row for each document: the packed places."""
-    order = np.argsort(ids, kind="stable")
-    ids, at = ids[order], at[order]
-    start = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.zeros(0, int)
-    return pa.RecordBatch.from_arrays([pa.array(ids[start], pa.int64()), pa.array([p.tobytes() for p in np.split(at, start[1:])] if len(ids) else [], pa.binary())], names=["doc_id", "places"])
+def _replies(ids: np.ndarray, at: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row for each part of the documents: the ids, their numbers of places, the places."""
+    part = ((mix(ids.view(np.uint64)) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort([ids, part])
+    rows = []
+    for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(some):
+            own, counts = np.unique(ids[some], return_counts=True)
+            rows.append((int(part[some[0]]), own.tobytes(), counts.astype(np.int32).tobytes(), at[some].tobytes()))
+    kinds = [pa.int32(), *[pa.binary()] * 3]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names=["part", "ids", "counts", "places"])
+
+
+def _gathered(replies: DataFrame) -> DataFrame:
+    """(doc_id, places): one row for each document with all its places."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            ids = np.concatenate([np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32)) for i, c, _ in held])
+            at = np.concatenate([np.frombuffer(p, np.int32) for *_, p in held])
+            order = np.argsort(ids, kind="stable")
+            own, start = np.unique(ids[order], return_index=True)
+            return pa.RecordBatch.from_arrays([pa.array(own), pa.array([p.tobytes() for p in np.split(at[order], start[1:])], pa.binary())], names=["doc_id", "places"])
+
+        held, now = [], None
+        for batch in batches:
+            for part, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if held and part != now:
+                    yield out()
+                    held = []
+                now = part
+                held.append(row)
+        if held:
+            yield out()
+
+    return _by_part(replies).mapInArrow(merge, _PLACES)
 
 
 def _by_part(packed: DataFrame) -> DataFrame:
@@ -95,7 +126,7 @@ def _by_part(packed: DataFrame) -> DataFrame:
 
 
 def _anchored(docs: DataFrame, block: int, parts: int) -> DataFrame:
-    """(doc_id, places): rolling windows that equal a grid block of another text, at their first place in the text."""
+    """Replies: rolling windows that equal a grid block of another text, at their first place in the text."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,18 +153,18 @@ def _anchored(docs: DataFrame, block: int, parts: int) -> DataFrame:
             size = np.diff(start, append=len(hashes))
             indexed = np.logical_or.reduceat(at % block == 0, start)
             hit = np.repeat(indexed & (size > 1), size)
-            yield _places(ids[hit], at[hit])
+            yield _replies(ids[hit], at[hit], parts)
 
-    return _by_part(docs.mapInArrow(probe, _PACKED)).mapInArrow(look_up, _PLACES)
+    return _by_part(docs.mapInArrow(probe, _PACKED)).mapInArrow(look_up, _REPLIES)
 
 
 def _later(near: DataFrame, size: int, parts: int) -> DataFrame:
-    """(doc_id, places): windows near an anchor whose words also start in a document of a smaller id."""
+    """Replies: windows near an anchor whose words also start in a document of a smaller id."""
     block = size // 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hits = batch.column(0).to_numpy(), batch.column(2).to_pylist()
+            ids, hits = batch.column(0).to_numpy(), batch.column(3).to_pylist()
             for first, last, words, counts in word_hashes(batch.column(1)):
                 short, short_at = windows(words, counts, block)
                 long, at = windows(words, counts, size)
@@ -142,7 +173,7 @@ def _later(near: DataFrame, size: int, parts: int) -> DataFrame:
                 base = np.cumsum(counts) - counts
                 live = np.zeros(len(words) + 1, np.int64)
                 for k, start in enumerate(base):
-                    own = np.concatenate([np.frombuffer(p, np.int32) for p in hits[first + k]])
+                    own = np.frombuffer(hits[first + k], np.int32)
                     lo, hi = np.searchsorted(short_at, [start, start + counts[k]])
                     found = np.isin(short[lo:hi], short[lo:hi][own[own < hi - lo]])
                     live[short_at[lo:hi][found] + 1] = 1
@@ -158,12 +189,12 @@ def _later(near: DataFrame, size: int, parts: int) -> DataFrame:
             hashes, ids, at = hashes[order], ids[order], at[order]
             start = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
             later = ids > np.repeat(np.minimum.reduceat(ids, start), np.diff(start, append=len(hashes)))
-            yield _places(ids[later], at[later])
+            yield _replies(ids[later], at[later], parts)
 
-    return _by_part(near.mapInArrow(send, _PACKED)).mapInArrow(compare, _PLACES)
+    return _by_part(near.mapInArrow(send, _PACKED)).mapInArrow(compare, _REPLIES)
 
 
-def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = WORDS, carried: tuple[str, ...] = (), layout: bool = False) -> DataFrame:
     """Drop each word that a window of ``size`` words covers whose words also start earlier.
 
     Earlier means in a document of a smaller doc_id, or before in the same one.
@@ -171,24 +202,27 @@ def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
     doc_id, n_words, n_removed and text (the kept words joined by one space).
     A null or blank text has no words. Rows that repeat an id are one document
     given more than once, not copies of one another; a row without an id is only
-    held against itself. Other columns are ignored.
+    held against itself. With ``layout``, a text that loses nothing stays as it
+    is. The columns named in ``carried`` come back in a struct of that name; others
+    are ignored.
     """
     prepare(docs.sparkSession)
     kinds = dict(docs.dtypes)
     # No cast where none is needed: it would keep Spark from seeing that both joins read the same shuffle.
-    docs = docs.select(*(c if kinds[c] == kind else F.col(c).cast(kind) for c, kind in (("doc_id", "bigint"), ("text", "string"))))
+    docs = docs.select(*(c if kinds[c] == kind else F.col(c).cast(kind) for c, kind in (("doc_id", "bigint"), ("text", "string"))),
+                       F.struct(*carried).alias("carried") if carried else F.lit(0).alias("carried"))
     parts = 1 + int(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
     known = docs.where("doc_id is not null")
-    gathered = lambda places: places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    anchored = gathered(_anchored(known, size // 2, parts)).checkpoint()
+    narrow = known.drop("carried")
+    anchored = _gathered(_anchored(narrow, size // 2, parts)).checkpoint()
     dealt = known.repartition("doc_id")  # one shuffle of the texts serves both joins
-    later = gathered(_later(dealt.join(anchored, "doc_id"), size, parts))
+    later = _gathered(_later(dealt.join(anchored, "doc_id"), size, parts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, edges = buffers(batch.column(1))
-            places, n = batch.column(2).to_pylist(), batch.num_rows
-            total, removed, texts = np.zeros(n, np.int64), np.zeros(n, np.int64), [b""] * n
+            places, n = batch.column(3).to_pylist(), batch.num_rows
+            total, removed, texts = np.zeros(n, np.int64), np.zeros(n, np.int64), batch.column(1).cast(pa.binary()).to_pylist() if layout else [b""] * n
             for first, last, words, counts in word_hashes(batch.column(1)):
                 hashes, at = windows(words, counts, size)
                 base = np.concatenate([[0], np.cumsum(counts)])
@@ -200,7 +234,7 @@ def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
                     again = np.ones(len(own), bool)
                     again[np.unique(own, return_index=True)[1]] = False
                     if places[row]:
-                        marked = np.concatenate([np.frombuffer(p, np.int32) for p in places[row]])
+                        marked = np.frombuffer(places[row], np.int32)
                         # A place stands for every window of the text with these words.
                         again |= np.isin(own, own[marked[marked < len(own)]])
                     if again.any():
@@ -210,8 +244,9 @@ def remove_repeats(docs: DataFrame, size: int = WORDS) -> DataFrame:
                         stays = np.cumsum(change[:-1]) == 0
                         removed[row] = len(kept) - np.count_nonzero(stays)
                         kept = compress(kept, stays)
-                    texts[row] = b" ".join(kept)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
+                    if not layout or removed[row]:
+                        texts[row] = b" ".join(kept)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string()), batch.column(2)], names=["doc_id", "n_words", "n_removed", "text", "carried"])
 
-    alone = docs.where("doc_id is null").withColumn("places", F.lit(None).cast("array<binary>"))
-    return dealt.join(later, "doc_id", "left").unionByName(alone).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    alone = docs.where("doc_id is null").withColumn("places", F.lit(None).cast("binary"))
+    return dealt.join(later, "doc_id", "left").unionByName(alone).mapInArrow(cut, f"doc_id long, n_words long, n_removed long, text string, carried {dict(docs.dtypes)['carried']}").drop(*([] if carried else ["carried"]))

@@ -32,11 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier; a document of which nothing is left goes."""
-    cut = repeated_passages.remove_repeats(docs).where("n_removed > 0").groupBy("doc_id").agg(F.min("text").alias("left_text"))
-    text = F.coalesce("left_text", "text")
-    changed = docs.join(cut, "doc_id", "left").where("left_text is null or left_text <> ''")
-    columns = {"text": text, "n_chars": F.when(F.col("left_text").isNull(), F.col("n_chars")).otherwise(F.length("left_text"))}
-    return changed.select(*(columns[c].cast(t).alias(c) if c in columns else F.col(c) for c, t in docs.dtypes))
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    cut = repeated_passages.remove_repeats(docs.withColumn("length", F.col("n_chars")), carried=(*others, "length"), layout=True)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("carried.length"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
+    return cut.where("n_removed = 0 or n_removed < n_words").select(*(columns.get(c, F.col(f"carried.{c}")).cast(t).alias(c) for c, t in docs.dtypes))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
