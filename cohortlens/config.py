@@ -9,11 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 # Cohort cutoff of the dashboard: participants created at or after this instant.
-DEFAULT_CUTOFF = dt.datetime(2026, 1, 28, 0, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2026, 1, 28, tzinfo=dt.timezone.utc)
 
 # Reference day the activity rules are evaluated against, in place of the clock.
 DEFAULT_AS_OF = dt.date(2026, 5, 13)
-DEFAULT_AS_OF_TS = dt.datetime(2026, 5, 13, 12, 0, 0)
+DEFAULT_AS_OF_TS = dt.datetime(2026, 5, 13, 12, tzinfo=dt.timezone.utc)
 
 # Cities that mark a test or demo account (compared trimmed and upper-cased).
 TEST_CITIES = ["FAKE CITY", "TEST", "TESTE", "TESTCITY", "TESTE CITY"]

@@ -43,7 +43,7 @@ def flagged_by_flags(u) -> F.Column:
     not exactly 'false'."""
     test_user = F.lower(P.scalar_text(u.getField("isTestUser"))) == "true"
     test = F.lower(P.scalar_text(u.getField("isTest"))) == "true"
-    invalid = u.getField("invalid")
+    invalid = P.scalar_text(u.getField("invalid"))
     return F.coalesce(test_user, F.lit(False)) | F.coalesce(test, F.lit(False)) | (
         invalid.isNotNull() & (invalid != "false")
     )

@@ -389,7 +389,7 @@ def unit_coverage(units: DataFrame, rollup: DataFrame) -> DataFrame:
 
 
 def _period(as_of: dt.date, snapshot_at: dt.datetime | None):
-    snap = snapshot_at or dt.datetime.combine(as_of, dt.time())
+    snap = snapshot_at or dt.datetime.combine(as_of, dt.time(tzinfo=dt.timezone.utc))
     return [
         F.trunc(F.lit(as_of), "week").alias("period_start_date"),
         F.lit(as_of).alias("period_end_date"),

@@ -264,9 +264,11 @@ def link_coverage(participants: DataFrame, journeys: DataFrame, scores: DataFram
 
 def orphan_sessions(sessions: DataFrame, journeys: DataFrame) -> DataFrame:
     """Sessions whose (participant, journey id) has no curated journey."""
-    keys = journeys.select("participant_master_id", "journey_id").distinct()
-    return sessions.join(keys, ["participant_master_id", "journey_id"], "left_anti").agg(
-        F.count(F.lit(1)).alias("orphan_sessions")
+    key = ["participant_master_id", "journey_id"]
+    # Counted per journey first, so that an account with very many sessions is one row in the join.
+    counts = sessions.groupBy(*key).agg(F.count(F.lit(1)).alias("sessions"))
+    return counts.join(journeys.select(*key).distinct(), key, "left_anti").agg(
+        F.coalesce(F.sum("sessions"), F.lit(0)).alias("orphan_sessions")
     )
 
 
@@ -318,7 +320,8 @@ def denominator_waterfall(
     with and without a score; the residual must be 0.
 
     Users are classified once at user grain and counted in one aggregation;
-    the result is unpivoted into ordered steps.
+    the result is unpivoted into ordered steps. The total is counted before the
+    joins, so a join that repeats or drops users shows in the residual.
     """
     from .forms import flagged_by_flags
 
@@ -335,15 +338,15 @@ def denominator_waterfall(
     kept = ~F.col("flagged")
     has_unit = F.coalesce(F.col("health_unit_key") != cfg.UNKNOWN_UNIT, F.lit(False))
     has_score = F.coalesce(F.col("scored"), F.lit(False))
+    total = u.agg(F.count(F.lit(1)).alias("post_cutoff"))  # one row
     c = x.agg(
-        F.count(F.lit(1)).alias("post_cutoff"),
         F.count_if(F.col("flagged")).alias("flagged"),
         F.count_if(kept).alias("eligible"),
         F.count_if(kept & has_unit).alias("with_unit"),
         F.count_if(kept & ~has_unit).alias("without_unit"),
         F.count_if(kept & has_score).alias("with_score"),
         F.count_if(kept & ~has_score).alias("without_score"),
-    )
+    ).withColumn("post_cutoff", total.scalar())
     residual = (
         F.col("post_cutoff") - F.col("flagged") - F.col("with_unit") - F.col("without_unit")
     ) + (F.col("eligible") - F.col("with_score") - F.col("without_score"))

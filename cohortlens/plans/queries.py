@@ -570,7 +570,7 @@ def load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
         {"users": x.user_log, "journeys": x.journey_log, "sessions": x.session_log},
         sinks.read_export_log(spark),
         rid,
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        dt.datetime.now(dt.timezone.utc),
     )
     return spark.read.parquet(sinks.append_run(spark, rows, "load_lineage"))
 

@@ -35,6 +35,10 @@ def guard_columns(df: DataFrame, deny: list[str] | None = None) -> None:
 
 
 EXPORT_LOG = "export_log"
+# Quotes are doubled, and white space and line breaks inside a value are kept.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A value that no text holds stands for a missing one, so that "" is read as an empty text.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\x00"}
 
 
 def export_csv(df: DataFrame, path: str, deny: list[str] | None = None, name: str | None = None) -> DataFrame:
@@ -43,15 +47,15 @@ def export_csv(df: DataFrame, path: str, deny: list[str] | None = None, name: st
     one entry (name, path, rows, columns, time) to the export log. Returns the
     written rows read back under the frame's own schema."""
     guard_columns(df, deny)
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     spark = df.sparkSession
-    written = spark.read.schema(df.schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    written = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path)
     entry = written.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name or path.rstrip("/").rsplit("/", 1)[-1]).alias("export_name"),
         F.lit(path).alias("path"),
         "row_count",
         F.lit(",".join(df.columns)).alias("columns"),
-        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("exported_at"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).alias("exported_at"),
     )
     entry.write.mode("errorifexists").parquet(table_path(spark, EXPORT_LOG, run_id()))
     return written
@@ -86,9 +90,10 @@ def write_table(
     over it; return the table read back, which also cuts the lineage of later
     steps. The table is external, so replacing it drops metadata only."""
     location = path or table_path(spark, "tables", name, run_id())
+    # The name moves to the new folder only once that is complete.
+    df.write.mode("errorifexists").parquet(location, partitionBy=partition_by)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    w = df.write.mode("errorifexists").format("parquet").option("path", location)
+    spark.catalog.createTable(name, path=location, source="parquet")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)

@@ -104,7 +104,8 @@ def changelog_stream(
     """
     frames = []
     for collection, path in sources.items():
-        reader = spark.readStream.schema(changelog.envelope(collection)).format(fmt)
+        # By default, files a week older than the newest one are skipped; late deliveries must count.
+        reader = spark.readStream.schema(changelog.envelope(collection)).format(fmt).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if _is_file(spark, path):
@@ -173,7 +174,7 @@ def refresh(
         try:
             states = fold_batch(spark, batch, batch_id, state_root, collections)
             if on_refresh is not None:
-                on_refresh(spark, states, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                on_refresh(spark, states, batch_id, dt.datetime.now(dt.timezone.utc))
         finally:
             batch.unpersist()
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from cohortlens.sources.sinks import ExportRefused, export_csv
+from cohortlens.sources.sinks import ExportRefused, export_csv, write_table
 
 
 def test_guard_refuses_and_writes_nothing(spark, scratch_dir):
@@ -26,3 +26,18 @@ def test_whole_names_only(spark, scratch_dir):
     text = "".join(open(os.path.join(scratch_dir, "ok", f), encoding="utf-8").read()
                    for f in os.listdir(os.path.join(scratch_dir, "ok")) if f.endswith(".csv"))
     assert text.startswith("ubs_name,participants") or "ubs_name,participants" in text
+
+
+def test_awkward_texts_come_back_as_written(spark, scratch_dir):
+    # Made-up values with quotes, separators, line breaks, padding and an empty text.
+    rows = [('say "hi", twice', 1), ("two\nlines", 2), ("", 3), (None, 4), (" padded ", 5), ("back\\slash", None)]
+    df = spark.createDataFrame(rows, "label string, n long")
+    back = export_csv(df, os.path.join(scratch_dir, "awkward"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_failed_write_leaves_the_table(spark):
+    write_table(spark, spark.range(3), "kept_table")
+    with pytest.raises(Exception):
+        write_table(spark, spark.range(3).selectExpr("raise_error('made up')"), "kept_table")
+    assert spark.table("kept_table").count() == 3

@@ -33,17 +33,18 @@ def test_restart_and_split_equal_batch(spark, scratch_dir):
     incoming = os.path.join(scratch_dir, "incoming")
     os.makedirs(incoming)
 
-    def arrive(i):
+    def arrive(i, days_old=0):
         for f in os.listdir(chunks[i]):
             if f.endswith(".parquet"):
-                os.link(os.path.join(chunks[i], f), os.path.join(incoming, f"c{i}-{f}"))
+                os.link(os.path.join(chunks[i], f), to := os.path.join(incoming, f"c{i}-{f}"))
+                os.utime(to, (then := os.path.getmtime(to) - 86400 * days_old, then))
 
     root, ckpt = os.path.join(scratch_dir, "root"), os.path.join(scratch_dir, "ckpt")
     arrive(0)
     arrive(1)
     jobs.run_once(spark, {"users": incoming}, root, ckpt, max_files_per_trigger=1)
     arrive(2)
-    arrive(3)
+    arrive(3, days_old=30)  # delivered late, as its time tells
     jobs.run_once(spark, {"users": incoming}, root, ckpt, max_files_per_trigger=1)
     got = jobs.latest_state(spark, root, "users")
     want = changelog.latest_state(spark.read.parquet(src), "users")
