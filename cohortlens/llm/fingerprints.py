@@ -65,9 +65,9 @@ def _walk(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     for band in range(_BANDS):
         wrote = np.zeros(len(at), np.uint64)
         for step in range(band * STRETCH, (band + 1) * STRETCH):
-            sign = signs[at]
+            # A walk that has ended writes zeros until the band is full, whatever text comes next.
+            sign = signs[at] * (at < end)
             wrote += _WRITE[step][sign]
-            # A walk that has ended stands on its end until the band is full.
             at = np.minimum(at + _COIN[step][sign], end)
         out[live, band] = mix(wrote + np.uint64(band)) | np.uint64(1)
         on = at < end
@@ -120,7 +120,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def fingerprinted(rows: DataFrame, text: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
-    """``rows`` without its texts, and with their fingerprints (hex).
+    """``rows`` without its texts, and with their fingerprints (hex) in place of columns of these names.
 
     Adds ``fingerprint`` of the column ``text``, and for each of the ``others``
     X_fingerprint and near_X, the likeness of the two, 0 to 1. Whole texts are
@@ -129,7 +129,8 @@ def fingerprinted(rows: DataFrame, text: str = "text", others: tuple[str, ...] =
     """
     prepare(rows.sparkSession)
     names = [text, *others]
-    rest = [f for f in rows.schema.fields if f.name not in names]
+    made = {"fingerprint", *(f"{x}_fingerprint" for x in others), *(f"near_{x}" for x in others)}
+    rest = [f for f in rows.schema.fields if f.name not in {*names, *made}]
     added = ["fingerprint string"] + [f"`{x}_fingerprint` string, `near_{x}` double" for x in others]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + added)
 
