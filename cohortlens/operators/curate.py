@@ -173,15 +173,16 @@ def _session_exprs():
     return ~is_blank(user_id), cols, [status, F.lit(None).cast("timestamp").alias("event_timestamp")]
 
 
-def sessions(latest_sessions: DataFrame) -> DataFrame:
-    """One row per session document whose owner (from path_params) is known."""
+def sessions(latest_sessions: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per session document whose owner (from path_params) is known; ``carried`` columns come along."""
     keep, cols, derived = _session_exprs()
     s = latest_sessions.select(
         "document_id",
+        *carried,
         P.parse(F.col("data"), P.SESSION_FIELDS).alias("s"),
         P.parse(F.col("path_params"), P.PATH_PARAM_FIELDS).alias("pp"),
     )
-    return s.where(keep).select(*cols).select("*", *derived)
+    return s.where(keep).select(*cols, *carried).select("*", *derived)
 
 
 @per_context

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as cfg
@@ -55,6 +55,19 @@ def field_coverage(latest_users: DataFrame, paths: list[str] | None = None) -> D
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def flagged_by_audit(u: Column) -> Column:
+    """Test flag, invalid flag or test environment 'true', or a city that contains a test marker."""
+    def low(c):
+        return F.coalesce(F.lower(P.scalar_text(c)) == "true", F.lit(False))
+
+    organization = u.getField("organization")
+    city = F.lower(P.scalar_text(organization.getField("city")))
+    flag = low(u.getField("isTestUser")) | low(u.getField("invalid")) | low(organization.getField("testEnvironment"))
+    for m in cfg.AUDIT_CITY_MARKERS:
+        flag = flag | F.coalesce(city.contains(m), F.lit(False))
+    return flag
+
+
 def flag_test_records(latest_users: DataFrame) -> DataFrame:
     """Test or invalid flag of every user document under the three policies.
 
@@ -70,19 +83,7 @@ def flag_test_records(latest_users: DataFrame) -> DataFrame:
     city = P.scalar_text(uc.getField("organization").getField("city"))
     city_policy = F.when(~is_blank(city), L.is_test_city(city))
 
-    def low(c):
-        return F.coalesce(F.lower(P.scalar_text(c)) == "true", F.lit(False))
-
-    lcity = F.lower(city)
-    marker = F.lit(False)
-    for m in cfg.AUDIT_CITY_MARKERS:
-        marker = marker | F.coalesce(lcity.contains(m), F.lit(False))
-    audit = (
-        low(uc.getField("isTestUser"))
-        | low(uc.getField("invalid"))
-        | low(uc.getField("organization").getField("testEnvironment"))
-        | marker
-    )
+    audit = flagged_by_audit(uc)
     return u.select(
         F.col("document_id").alias("user_id"),
         city_policy.alias("city_policy"),
@@ -97,23 +98,20 @@ def cutoff_audit(latest_users: DataFrame, participants: DataFrame, cutoff: dt.da
 
     The user side and the participant side are stacked and counted in one pass.
     """
-    flags = flag_test_records(latest_users).select("user_id", "audit_policy")
-    created = user_fields(latest_users).select(F.col("document_id").alias("user_id"), created_micros(F.col("u")).alias("created_at"))
-    users = created.join(flags, "user_id", "left").select(
-        "user_id", "created_at", "audit_policy", F.lit(None).cast("boolean").alias("is_test_record"), F.lit(True).alias("raw")
+    users = user_fields(latest_users).select(
+        created_micros(F.col("u")).alias("created_at"), flagged_by_audit(F.col("u")).alias("flagged"),
+        F.lit(None).cast("boolean").alias("is_test_record"), F.lit(True).alias("raw"),
     )
-    cur = participants.select(
-        F.col("participant_master_id").alias("user_id"), F.lit(None).cast("timestamp").alias("created_at"),
-        F.lit(None).cast("boolean").alias("audit_policy"), "is_test_record", F.lit(False).alias("raw"),
+    curated = participants.select(
+        F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("boolean").alias("flagged"),
+        "is_test_record", F.lit(False).alias("raw"),
     )
-    c = F.col("created_at")
-    raw = F.col("raw")
-    lit_cut = F.lit(cutoff)
-    return users.unionByName(cur).agg(
-        F.count_distinct(F.when(raw & (c < lit_cut), F.col("user_id"))).alias("before"),
-        F.count_distinct(F.when(raw & (c >= lit_cut), F.col("user_id"))).alias("after"),
-        F.count_distinct(F.when(raw & c.isNull(), F.col("user_id"))).alias("undated"),
-        F.count_distinct(F.when(raw & (c >= lit_cut) & F.col("audit_policy"), F.col("user_id"))).alias("flagged_after"),
+    raw, after = F.col("raw"), F.col("created_at") >= F.lit(cutoff)
+    return users.unionByName(curated).agg(
+        F.count_if(raw & ~after).alias("before"),
+        F.count_if(raw & after).alias("after"),
+        F.count_if(raw & F.col("created_at").isNull()).alias("undated"),
+        F.count_if(raw & after & F.col("flagged")).alias("flagged_after"),
         F.count_if(~raw & F.col("is_test_record").eqNullSafe(True)).alias("test_true"),
         F.count_if(~raw & F.col("is_test_record").eqNullSafe(False)).alias("test_false"),
         F.count_if(~raw & F.col("is_test_record").isNull()).alias("test_null"),
@@ -157,6 +155,17 @@ def status_shares(participants: DataFrame) -> DataFrame:
     )
 
 
+def record_status_shares(sessions: DataFrame, participants: DataFrame) -> DataFrame:
+    """Share of sessions per session status, and of participants per id reconciliation status."""
+    def counted(df: DataFrame, column: str) -> DataFrame:
+        return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(column).alias("attribute"), "value", "records")
+
+    counts = counted(sessions, "session_status").unionByName(counted(participants, "id_reconciliation_status"))
+    total = F.sum("records").over(Window.partitionBy("attribute"))
+    return counts.withColumn("pct", F.round(F.lit(100.0) * F.col("records") / total, 1))
+
+
 def participant_counts(participants: DataFrame) -> DataFrame:
     """Rows against distinct participant ids."""
     return participants.agg(
@@ -316,8 +325,8 @@ def score_coverage(cohort: DataFrame, score_log: DataFrame) -> DataFrame:
 def denominator_waterfall(
     latest_users: DataFrame, participants: DataFrame, latest_scores: DataFrame, cutoff: dt.datetime = cfg.DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Account for every post-cutoff user: minus flagged, with and without a unit,
-    with and without a score; the residual must be 0.
+    """Account for every post-cutoff user: minus flagged ones and those of test
+    units, with and without a unit, with and without a score; the residual must be 0.
 
     Users are classified once at user grain and counted in one aggregation;
     the result is unpivoted into ordered steps. The total is counted before the
@@ -329,18 +338,20 @@ def denominator_waterfall(
         F.col("document_id").alias("user_id"),
         created_micros(F.col("u")).alias("created_at"),
         flagged_by_flags(F.col("u")).alias("flagged"),
+        F.coalesce(L.is_test_city(P.scalar_text(F.col("u.organization.city"))), F.lit(False)).alias("test_unit"),
     ).where(F.col("created_at") >= F.lit(cutoff))
     units = participants.select(F.col("participant_master_id").alias("user_id"), "health_unit_key")
     scored = latest_scores.where(F.col("phq_score").isNotNull() | F.col("gad_score").isNotNull()).select(
         F.col("participant_id").alias("user_id"), F.lit(True).alias("scored")
     )
     x = u.join(units, "user_id", "left").join(scored, "user_id", "left")
-    kept = ~F.col("flagged")
+    kept = ~F.col("flagged") & ~F.col("test_unit")
     has_unit = F.coalesce(F.col("health_unit_key") != cfg.UNKNOWN_UNIT, F.lit(False))
     has_score = F.coalesce(F.col("scored"), F.lit(False))
     total = u.agg(F.count(F.lit(1)).alias("post_cutoff"))  # one row
     c = x.agg(
         F.count_if(F.col("flagged")).alias("flagged"),
+        F.count_if(~F.col("flagged") & F.col("test_unit")).alias("test_unit"),
         F.count_if(kept).alias("eligible"),
         F.count_if(kept & has_unit).alias("with_unit"),
         F.count_if(kept & ~has_unit).alias("without_unit"),
@@ -348,9 +359,9 @@ def denominator_waterfall(
         F.count_if(kept & ~has_score).alias("without_score"),
     ).withColumn("post_cutoff", total.scalar())
     residual = (
-        F.col("post_cutoff") - F.col("flagged") - F.col("with_unit") - F.col("without_unit")
+        F.col("post_cutoff") - F.col("flagged") - F.col("test_unit") - F.col("with_unit") - F.col("without_unit")
     ) + (F.col("eligible") - F.col("with_score") - F.col("without_score"))
-    steps = ["post_cutoff", "flagged", "eligible", "with_unit", "without_unit", "with_score", "without_score"]
+    steps = ["post_cutoff", "flagged", "test_unit", "eligible", "with_unit", "without_unit", "with_score", "without_score"]
     return c.withColumn("residual", residual).select(
         F.posexplode(
             F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("users")) for s in steps + ["residual"]])

@@ -314,3 +314,14 @@ def small_cell_suppression(summary: DataFrame, k: int = 5) -> DataFrame:
         *[F.when(~small, F.col(c)).alias(c) for c in ["participants", "phq_mean", "gad_mean", "completion_pct"]],
         small.alias("suppressed"),
     )
+
+
+def participant_dossier(profile: DataFrame, progress: DataFrame, history: DataFrame) -> DataFrame:
+    """Profile, session progress and score history of the participants in ``profile``.
+
+    One row per participant and score; a participant without scores has one row
+    with NULL in the score columns.
+    """
+    scores = history.select(
+        F.col("participant_id").alias("user_id"), "instrument", "rn", "score", "data_avaliacao", "status", "context")
+    return profile.join(progress, "user_id", "left").join(scores, "user_id", "left")

@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config as cfg
-from ..operators import cohort, forms, lineage, marts, quality, reports, scores, timeline
+from ..operators import cohort, forms, lineage, marts, quality, reports, schedule, scores, timeline
 from ..session import checkpoint_root, table_path
 from ..streaming import jobs as streams
+from ..streaming import refresh
 from ..sources import sinks, snapshot
 from . import publish
 from .layers import Layers
@@ -174,6 +176,25 @@ def participant_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.participant_profile(_layers(spark, base_dir).adherent_users)
 
 
+def participant_dossier(spark: SparkSession, base_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Profile, session progress and score history of chosen participants: by default, those who got worse.
+
+    ``ids`` has a column user_id; an empty choice means all adherent participants.
+    """
+    x = _layers(spark, base_dir)
+    if ids is None:
+        ids = scores.worsening_alerts(scores.score_change(x.score_log)).select(F.col("participant_id").alias("user_id"))
+    checkpoint_root(spark)
+    ids = ids.select("user_id").distinct().checkpoint()
+    rows, history_ids = x.adherent_rows, ids.withColumnRenamed("user_id", "participant_id")
+    if ids.isEmpty():
+        ids = history_ids = None
+    else:
+        rows = rows.join(ids, "user_id", "left_semi")
+    return reports.participant_dossier(
+        cohort.participant_profile(x.adherent_users, ids), reports.session_progress(rows), scores.score_history(x.score_log, history_ids))
+
+
 def _demographics(x: Layers) -> DataFrame:
     return cohort.with_demographics(x.adherent_users, cohort.birth_dates(x.latest_users), x.as_of)
 
@@ -466,6 +487,12 @@ def status_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.status_shares(_layers(spark, base_dir).participants)
 
 
+def record_status_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of sessions per session status and of participants per id reconciliation status."""
+    x = _layers(spark, base_dir)
+    return quality.record_status_shares(x.sessions, x.participants)
+
+
 def participant_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated participant rows against distinct participant ids."""
     return quality.participant_counts(_layers(spark, base_dir).participants)
@@ -544,6 +571,12 @@ def inactivity_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.inactivity_alerts(_layers(spark, base_dir).journeys, cfg.DEFAULT_AS_OF_TS, 14)
 
 
+def session_timeliness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session: release and due date, and whether it is completed, overdue, open or not released."""
+    x = _layers(spark, base_dir)
+    return schedule.session_timeliness(x.latest_sessions, spark.read.parquet(x.path("session_schedule")), cfg.DEFAULT_AS_OF_TS)
+
+
 def participant_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clinical scores and operational journey and session events in one table."""
     x = _layers(spark, base_dir)
@@ -578,15 +611,16 @@ def load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 # Streaming refresh ----------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Fresh state folder and checkpoint for one on-demand run of a stream job."""
-    rid = sinks.run_id()
-    return table_path(spark, "streams", name, rid), f"{checkpoint_root(spark)}/{name}/{rid}"
+def _stream_run(spark: SparkSession, name: str, sources: dict[str, str]) -> tuple[str, str]:
+    """Folder and checkpoint of a stream job over these sources. Later runs find them again and read only new files."""
+    root = table_path(spark, "streams", name, refresh.source_key(spark, sources))
+    return root, f"{root}/checkpoint"
 
 
 def _stream_latest(spark: SparkSession, base_dir: str, collection: str) -> DataFrame:
-    root, ckpt = _stream_run(spark, f"stream_latest_{collection}")
-    streams.run_once(spark, streams.sources_in(base_dir, [collection]), root, ckpt)
+    sources = streams.sources_in(base_dir, [collection])
+    root, ckpt = _stream_run(spark, f"stream_latest_{collection}", sources)
+    streams.run_once(spark, sources, root, ckpt)
     return streams.latest_state(spark, root, collection)
 
 
@@ -607,9 +641,9 @@ def stream_latest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_unit_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unit engagement rebuilt from the streamed latest states after each refresh."""
-    root, ckpt = _stream_run(spark, "stream_unit_engagement")
     x = _layers(spark, base_dir)
     sources = streams.sources_in(base_dir, ["users", "journeys", "sessions"])
+    root, ckpt = _stream_run(spark, "stream_unit_engagement", sources)
     streams.run_once(spark, sources, root, ckpt, streams.engagement_hook(root, x.as_of))
     return streams.current_table(spark, root, "unit_engagement").select(*marts.ENGAGEMENT_COLUMNS)
 
@@ -617,13 +651,22 @@ def stream_unit_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the three marts current from the streamed change logs; returns the
     refresh log (one row per refresh and mart, with its row count and time)."""
-    root, ckpt = _stream_run(spark, "stream_refresh_marts")
     x = _layers(spark, base_dir)
     sources = streams.sources_in(base_dir, ["users", "journeys", "sessions"])
+    root, ckpt = _stream_run(spark, "stream_refresh_marts", sources)
     streams.run_once(spark, sources, root, ckpt, streams.marts_hook(root, x.as_of))
     return streams.read_refresh_log(spark, root)
 
 
+def daily_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the states and unit engagement, rebuild them from the whole logs, and report any difference."""
+    x = _layers(spark, base_dir)
+    sources = streams.sources_in(base_dir, ["users", "journeys", "sessions"])
+    root, ckpt = _stream_run(spark, "daily_rebuild", sources)
+    streams.run_once(spark, sources, root, ckpt, streams.engagement_hook(root, x.as_of))
+    return streams.rebuild(spark, sources, root, x.as_of)
+
+
 __all__ = [
     name for name, obj in list(globals().items())
     if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__

@@ -9,6 +9,8 @@ a new version folder, stamped with the refresh time in a refresh log.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from .. import config as cfg
 from ..operators import marts
 from ..plans.layers import Layers
+from ..session import checkpoint_root
 from ..sources import changelog
 from . import refresh
 
@@ -116,10 +119,50 @@ def start_every(
     interval: str = "15 minutes",
 ):
     """Scheduled refresh on a processing-time trigger (every 15 minutes by default).
-    The daily full rebuild is the batch job over the whole logs."""
+    ``rebuild`` is the daily full rebuild beside it."""
     return refresh.refresh(spark, sources, f"{root}/state", checkpoint, on_refresh=hook, interval=interval)
 
 
+def _compared(name: str, refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One row: the rows of two versions of a table, and how many of each the other lacks."""
+    columns = refreshed.columns
+    both = refreshed.select(*columns, F.lit(True).alias("is_old")).unionByName(rebuilt.select(*columns, F.lit(False).alias("is_old")))
+    rows = both.groupBy(*columns).agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
+    total = lambda c, as_name: F.coalesce(F.sum(c), F.lit(0)).alias(as_name)
+    return rows.agg(
+        total(F.col("old"), "refreshed_rows"), total(F.col("new"), "rebuilt_rows"),
+        total(F.greatest(F.col("old") - F.col("new"), F.lit(0)), "only_refreshed"),
+        total(F.greatest(F.col("new") - F.col("old"), F.lit(0)), "only_rebuilt"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
+def rebuild(spark: SparkSession, sources: dict[str, str], root: str, as_of: dt.date = cfg.DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild the latest states and unit engagement from the change logs alone.
+
+    Returns per table how the refreshed version differed from the rebuilt one.
+    All tables are written aside and compared before the first is published, so a
+    failure leaves the published ones in place. The next refresh continues from
+    the rebuilt states.
+    """
+    state_root, aside = f"{root}/state", f"{root}/rebuild={uuid.uuid4().hex}"
+    states, reports = {}, []
+    for collection, path in sources.items():
+        log = changelog.read_changelog(spark, path, collection)
+        changelog.newest_events(log, collection).write.parquet(f"{aside}/{collection}")
+        states[collection] = changelog.live(spark.read.parquet(f"{aside}/{collection}"))
+        reports.append(_compared(f"latest_{collection}", refresh.read_state(spark, state_root, collection), states[collection]))
+    x = Layers.from_latest(spark, states, as_of=as_of)
+    rollup = marts.participant_rollup(x.participants, x.journeys, x.sessions, x.scores, as_of)
+    marts.unit_engagement(rollup, x.sessions).write.parquet(f"{aside}/unit_engagement")
+    reports.append(_compared("unit_engagement", current_table(spark, root, "unit_engagement"), spark.read.parquet(f"{aside}/unit_engagement")))
+    checkpoint_root(spark)
+    report = functools.reduce(DataFrame.unionByName, reports).checkpoint()
+    for collection in sources:
+        refresh.publish_attempt(spark, f"{aside}/{collection}", state_root, collection)
+    refresh.publish_attempt(spark, f"{aside}/unit_engagement", root, "unit_engagement")
+    return report
+
+
 def latest_state(spark: SparkSession, root: str, collection: str) -> DataFrame:
     return refresh.read_state(spark, f"{root}/state", collection)
 
@@ -129,7 +172,3 @@ def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if df is None:
         raise RuntimeError(f"no refresh of {name} has completed under {root}")
     return df
-
-
-def stamped(df: DataFrame, at: dt.datetime) -> DataFrame:
-    return df.withColumn("refreshed_at", F.lit(at).cast("timestamp"))

@@ -20,6 +20,7 @@ comes from (timestamp, event_id), so no watermark is needed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import uuid
 from collections.abc import Callable
@@ -47,12 +48,35 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def source_key(spark: SparkSession, sources: dict[str, str]) -> str:
+    """Short name of a set of sources. A single file that was replaced is a new source; a folder stays the same."""
+    parts = []
+    for _, path in sorted(sources.items()):
+        fs, p = _fs(spark, path)
+        parts.append(path.rstrip("/"))
+        if _is_file(spark, path):
+            status = fs.getFileStatus(p)
+            parts.append(f"{status.getLen()}-{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def publish_attempt(spark: SparkSession, staged: str, root: str, name: str) -> None:
+    """Make finished data the current content of the newest version of ``name``."""
+    fs, version = _fs(spark, version_path(root, name, latest_version(spark, root, name) or 0))
+    fs.mkdirs(version)
+    target = _fs(spark, f"{version.toString()}/attempt={uuid.uuid4().hex}")[1]
+    if not fs.rename(_fs(spark, staged)[1], target):
+        raise OSError(f"could not publish {staged} as {target.toString()}")
+
+
 def _complete_attempt(fs, version_dir) -> str | None:
-    """First attempt folder of a version that finished (has a _SUCCESS marker)."""
-    for st in sorted(fs.listStatus(version_dir), key=lambda st: st.getPath().getName()):
-        if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            return st.getPath().toString()
-    return None
+    """The attempt folder of a version that finished last, by its _SUCCESS marker."""
+    done = []
+    for st in fs.listStatus(version_dir):
+        marker = st.getPath().suffix("/_SUCCESS")
+        if st.isDirectory() and fs.exists(marker):
+            done.append((fs.getFileStatus(marker).getModificationTime(), st.getPath().toString()))
+    return max(done)[1] if done else None
 
 
 def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
