@@ -61,12 +61,12 @@ class Layers:
         )
 
     def _stored(self, df: DataFrame) -> DataFrame:
-        """Optionally materialise a latest state that later steps read several times.
+        """Optionally materialise a curated table that later steps read several times.
 
-        By default the states stay lazy: branches of one job share them through
-        exchange reuse, which is cheapest for one report. With ``materialize``
-        they are stored once in the cluster's checkpoint folder, which cuts the
-        lineage and keeps later plans small when many jobs run on one ``Layers``.
+        By default the tables stay lazy: branches of one job share the latest states
+        through exchange reuse, which is cheapest for one report. With ``materialize``
+        they are stored once in the cluster's checkpoint folder. Latest states are
+        never stored here, as their payloads hold names, tax ids and birth dates.
         """
         if not self.materialize:
             return df
@@ -89,19 +89,19 @@ class Layers:
     def latest_users(self) -> DataFrame:
         if "users" in self._latest:
             return self._latest["users"]
-        return self._stored(changelog.latest_state(self.user_log, "users"))
+        return changelog.latest_state(self.user_log, "users")
 
     @cached_property
     def latest_journeys(self) -> DataFrame:
         if "journeys" in self._latest:
             return self._latest["journeys"]
-        return self._stored(changelog.latest_state(self.journey_log, "journeys"))
+        return changelog.latest_state(self.journey_log, "journeys")
 
     @cached_property
     def latest_sessions(self) -> DataFrame:
         if "sessions" in self._latest:
             return self._latest["sessions"]
-        return self._stored(changelog.latest_state(self.session_log, "sessions"))
+        return changelog.latest_state(self.session_log, "sessions")
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -109,7 +109,7 @@ class Layers:
 
     @cached_property
     def units(self) -> DataFrame:
-        return curate.health_units(self.latest_users)
+        return self._stored(curate.health_units(self.latest_users))
 
     @cached_property
     def journeys(self) -> DataFrame:
@@ -117,7 +117,7 @@ class Layers:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return curate.sessions(self.latest_sessions)
+        return self._stored(curate.sessions(self.latest_sessions))
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import quality, schedule
+from cohortlens.operators import quality, schedule, timeline
 from cohortlens.plans import queries as jobs
 from cohortlens.plans.layers import Layers
 from cohortlens.streaming import jobs as streams
@@ -76,3 +76,20 @@ def test_rebuild_finds_and_mends_a_damaged_state(spark, folder, scratch_dir):
     assert report()["latest_users"] == (6, 7, 1, 2)
     run()  # nothing new: continues from the rebuilt state
     assert report()["latest_users"] == (7, 7, 0, 0)
+
+
+def test_stored_tables_hold_no_raw_documents(spark, folder, monkeypatch):
+    stored = []
+    write = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: stored.append(set(df.columns)) or write(df, eager))
+    assert jobs.unit_monitoring_mart(spark, folder).count() > 0
+    assert stored and not any("data" in columns for columns in stored)
+
+
+def test_approximate_reach_is_near_the_exact_count(spark):
+    people = spark.range(3000).select(F.col("id").cast("string").alias("participant_master_id"), (F.col("id") % 2).cast("string").alias("health_unit_key"))
+    # Every third participant has session events, and one account has very many.
+    owners = spark.range(3000).where("id % 3 = 0").select("id").unionByName(spark.range(5000).select(F.lit(0).cast("long").alias("id")))
+    log = owners.select(F.concat(F.lit(f"{PREFIX}/users/"), F.col("id").cast("string"), F.lit("/sessions/s")).alias("document_name"))
+    reach = {r.health_unit_key: r.reach for r in timeline.approx_unit_reach(people, log).collect()}
+    assert reach == {"0": pytest.approx(500, rel=0.05), "1": pytest.approx(500, rel=0.05)}
