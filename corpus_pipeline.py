@@ -25,9 +25,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-equal ones, and one row of each id; rows without an id stay."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near-equal ones, and one row of each id; rows without an id stay.
+
+    Of rows that repeat an id, one with text goes before one without, then the
+    smallest hash of the text decides.
+    """
+    groups = near_duplicates.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    ids = groups.agg(F.min("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1").checkpoint()
+    again = docs.join(ids.where("kept"), "doc_id", "left_semi")
+    blank = F.coalesce(F.trim("text"), F.lit("")) == ""
+    first = again.groupBy("doc_id").agg(F.min(F.struct(blank.alias("blank"), F.xxhash64("text").alias("hash"), F.struct(*docs.columns).alias("row"))).alias("first"))
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionByName(first.select("first.row.*"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

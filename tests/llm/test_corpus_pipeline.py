@@ -24,3 +24,14 @@ def test_stages_take_effect_on_odd_rows(spark):
         docs = out
     assert counts[0] > counts[1] > counts[2] >= counts[3] > counts[4] > 0.5 * counts[0]
     assert docs.agg(F.max("copies")).first()[0] <= 3
+
+
+def test_a_repeated_id_leaves_one_row(spark):
+    # Made-up texts: document 1 comes twice alike, document 2 with two texts and a null, and two rows have no id.
+    texts = [" ".join(f"{w}{k}" for k in range(30)) for w in "abcde"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (2, None), (3, texts[0]), (4, texts[3]), (None, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame([(k, t, "s", 7) for k, t in rows], "doc_id long, text string, source string, n_chars int")
+    runs = [corpus_pipeline.drop_near_duplicates(spark, d, "").collect() for d in (docs, docs.orderBy(F.desc("text")))]
+    assert sorted(r.doc_id or 0 for r in runs[0]) == [0, 0, 1, 2, 4]
+    assert {r.text for r in runs[0] if r.doc_id == 2} < {texts[1], texts[2]}
+    assert sorted(runs[0], key=str) == sorted(runs[1], key=str)
