@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, mixing, near_duplicates, quality, repeated_passages
+from cohortlens.llm.wordsql import n_words
 from cohortlens.session import checkpoint_root
 
 LEAST_QUALITY = 0.7
@@ -54,9 +55,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often it takes each."""
-    taken = mixing.mixed(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    """The documents that the mix takes, with ``copies``, how often it takes each; one without an id goes by its text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    mix = mixing.mixed(docs.select(key.alias("doc_id"), "text", "source"))
+    taken = mix.where("copies > 0").select(F.col("doc_id").alias("key"), "source_key", "size", "copies").distinct()
+    own = (key == F.col("key")) & F.col("source").eqNullSafe(F.col("source_key")) & (n_words(F.col("text")) == F.col("size"))
+    return docs.join(taken, own).select(*docs.columns, "copies")
 
 
 STAGES = [

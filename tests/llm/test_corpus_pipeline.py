@@ -5,6 +5,8 @@ import os
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from cohortlens.llm import mixing
+
 
 def test_stages_take_effect_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -35,3 +37,14 @@ def test_a_repeated_id_leaves_one_row(spark):
     assert sorted(r.doc_id or 0 for r in runs[0]) == [0, 0, 1, 2, 4]
     assert {r.text for r in runs[0] if r.doc_id == 2} < {texts[1], texts[2]}
     assert sorted(runs[0], key=str) == sorted(runs[1], key=str)
+
+
+def test_the_mix_keeps_rows_without_an_id(spark):
+    # Made-up texts: three sources, one of them null; every other row has no id, and id 1 comes with several texts.
+    rows = [(None if k % 2 else 1 if k % 10 == 0 else k, " ".join([f"w{k}"] * (5 + k % 7)), ("a", "b", None)[k % 3], 7) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert len({r.text for r in got}) == len(got) and {r.doc_id is None for r in got} == {True, False}
+    targets = {r.source_key: r.target for r in mixing.mixed(docs).select("source_key", "target").distinct().collect()}
+    for source, target in targets.items():
+        assert abs(sum(len(r.text.split()) * r.copies for r in got if r.source == source) - target) <= 40
