@@ -8,6 +8,7 @@ otherwise ambiguous block the label of its nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +32,10 @@ FRAME_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr header masthead menu nav navbar navigation newsletter notice notification popup promo related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Comments may be longer than what they are about.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+# Before a word in a class name, these tell of the page, as in has-sidebar or no-comments, not of the element.
+STATE_WORDS = {"has", "no", "with", "without"}
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = set(
     "a an and are as at be by for from has have he in is it its not of on or that the they this to was were will with you "
@@ -41,24 +46,40 @@ STOP_WORDS = set(
 MOST_LINKED = 0.5
 LONG_WORDS = 20
 LEAST_STOP_WORDS = 0.25
+# A frame with so much of the text beside comments and menus is a wrapper around the page.
+WRAPPED = 0.75
+
+
+def _name_words(name: str) -> list[str]:
+    """The words of a class name, unless it tells of the page."""
+    words = re.split(r"[^a-z]+", name)
+    return [] if words[0] in STATE_WORDS else words
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, share of linked characters, in a frame, in an article) per block."""
+    """Collects (text, share of linked characters, frames around it, articles around it) per block.
+
+    Frames and articles go by number. ``around`` has the frames around each article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, is a frame, is an article
+        self.blocks: list[tuple[str, float, frozenset[int], tuple[int, ...]]] = []
+        self.open: list[tuple[str, frozenset[int], tuple[int, ...]]] = []  # element, frames and articles around it
+        self.around: list[frozenset[int]] = []
+        self.n_frames = 0
+        self.fixed: set[int] = set()  # frames that never wrap a page
         self.silent = ""
-        self.links = self.frames = self.articles = 0
+        self.links = 0
+        self.frames: frozenset[int] = frozenset()
+        self.articles: tuple[int, ...] = ()
         self.text: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked / len(text), self.frames > 0, self.articles > 0))
+            self.blocks.append((text, self.linked / len(text), self.frames, self.articles))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,11 +98,18 @@ class _Blocks(HTMLParser):
             self.links = 0
             marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             article = tag in ("article", "main") or "main" in marks.split()
-            frame = bool(FRAME_WORDS & set(re.split(r"[^a-z]+", marks))) or tag in FRAME_TAGS and not (tag == "header" and self.articles)
+            words = {w for name in marks.split() for w in _name_words(name)}
+            tagged = tag in FRAME_TAGS and not (tag == "header" and self.articles)
             if tag not in VOID_TAGS and tag not in ("body", "html"):
-                self.open.append((tag, frame, article and not frame))
-                self.frames += frame
-                self.articles += article and not frame
+                self.open.append((tag, self.frames, self.articles))
+                if tagged or FRAME_WORDS & words:
+                    self.n_frames += 1
+                    self.frames |= {self.n_frames}
+                    if tagged and tag != "form" or COMMENT_WORDS & words:
+                        self.fixed.add(self.n_frames)
+                elif article:
+                    self.articles += (len(self.around),)
+                    self.around.append(self.frames)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -95,9 +123,7 @@ class _Blocks(HTMLParser):
             self.flush()
             if any(x[0] == tag for x in self.open):
                 while True:
-                    name, frame, article = self.open.pop()
-                    self.frames -= frame
-                    self.articles -= article
+                    name, self.frames, self.articles = self.open.pop()
                     if name == tag:
                         break
 
@@ -107,17 +133,43 @@ class _Blocks(HTMLParser):
             self.linked += len(data) * self.links
 
 
+def _wrappers(page: _Blocks) -> frozenset[int]:
+    """The frames of a page that stand around its main text, not beside it."""
+    if not page.n_frames:
+        return frozenset()
+    sizes = [(len(text) * (1 - linked), frames, articles) for text, linked, frames, articles in page.blocks]
+    beside = [x for x in sizes if not x[1] & page.fixed]
+    held: Counter[int] = Counter()
+    for size, frames, _ in beside:
+        for frame in frames:
+            held[frame] += size
+    total = sum(size for size, *_ in beside)
+    found = frozenset(f for f, size in held.items() if size > WRAPPED * total)
+    # An article inside a frame counts if it is longer than all that stands free.
+    free = sum(size for size, frames, _ in beside if frames <= found)
+    inside: Counter[int] = Counter()
+    for size, frames, articles in sizes:
+        for article in articles:
+            around = page.around[article]
+            if not around <= found and frames <= found | around and not (free and around & page.fixed):
+                inside[article] += size
+    best = max(inside, key=inside.__getitem__, default=None)
+    return found | page.around[best] if best is not None and inside[best] > free else found
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page: its kept blocks in page order, joined by one space."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
+    wrappers = _wrappers(parser)
+    free = [(text, linked, bool(articles)) for text, linked, frames, articles in parser.blocks if frames <= wrappers]
     # A page that marks its article has its main text there, whatever it is like.
-    marked = any(article and not frame for _, _, frame, article in parser.blocks)
-    blocks = [b for b in parser.blocks if not b[2] and (b[3] or not marked)]
+    marked = any(article for *_, article in free)
+    blocks = [(text, linked) for text, linked, article in free if article or not marked]
     labels: list[bool | None] = []
-    for text, linked, _, _ in blocks:
+    for text, linked in blocks:
         words = text.lower().split()
         stops = sum(map(STOP_WORDS.__contains__, words)) / len(words)
         if linked > MOST_LINKED:
@@ -131,7 +183,7 @@ def main_text(html: str | None) -> str:
         before[k] = before[k - 1] if labels[k] is None else labels[k]
         after[-k - 1] = after[-k] if labels[-k - 1] is None else labels[-k - 1]
     kept = []
-    for (text, *_), own, left, right in zip(blocks, labels, before, after):
+    for (text, _), own, left, right in zip(blocks, labels, before, after):
         near = {left, right} - {None}
         if own or own is None and (marked or True in near or not near):
             kept.append(text)

@@ -43,6 +43,17 @@ def test_unmarked_page_goes_by_its_blocks():
     assert main_text(page) == f"{long} Short one. {long}"
 
 
+def test_wrappers_are_no_frames():
+    long = "the cat and the dog went to the house of the old man and it was in the end as good as that"
+    menu, notes = "<nav><a href=1>Start</a> Menu</nav>", f"<section class=comments><article>First! {long}</article></section>"
+    for start, end in (("<form>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='page no-comments'>", "</div>"), ("<div id=header-layout>", "</div>")):
+        for body in (f"<article><p>{long}</p><div class=ad>Buy</div></article>", f"<main>{long}</main>", f"<div>{long}</div>"):
+            assert main_text(f"<body>{start}{menu}{body}{notes}<aside>Side</aside>{end}<footer>x</footer>") == long
+    assert main_text(f"<div class=comments-open>{menu}<article>{long}</article></div>") == long
+    # Comments and teasers stay out, however long.
+    assert main_text(f"<div>{long}</div>{notes * 9}<div class=related><article>Read more</article></div>") == long
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 1, 1), (2, None, "", 1, 1), (3, "u", "plain words", 1, 1), (3, "u", "plain words", 1, 1), (None, "u", "<p>cut &am", 1, 1), (5, "u", "<!-- open <p>x", 1, 1), (6, "u", "<p>a</p>" * 100_000, 1, 1)]
     got = extracted(spark.createDataFrame(pages, PAGES)).collect()
