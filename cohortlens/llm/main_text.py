@@ -50,6 +50,11 @@ LEAST_STOP_WORDS = 0.25
 WRAPPED = 0.75
 
 
+# Letters of scripts that set no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+_LATIN = re.compile("[a-z]")
+
+
 def _name_words(name: str) -> list[str]:
     """The words of a class name, unless it tells of the page."""
     words = re.split(r"[^a-z]+", name)
@@ -168,16 +173,22 @@ def main_text(html: str | None) -> str:
     # A page that marks its article has its main text there, whatever it is like.
     marked = any(article for *_, article in free)
     blocks = [(text, linked) for text, linked, article in free if article or not marked]
-    labels: list[bool | None] = []
+    seen = []
     for text, linked in blocks:
-        words = text.lower().split()
-        stops = sum(map(STOP_WORDS.__contains__, words)) / len(words)
-        if linked > MOST_LINKED:
+        low = text.lower()
+        words = low.split()
+        long = len(words) + (0 if low.isascii() else len(_UNSPACED.findall(low)) / 2) >= LONG_WORDS
+        seen.append((linked > MOST_LINKED, long, sum(map(STOP_WORDS.__contains__, words)) / len(words)))
+    # Where the stop words are not those of the page's language, length and links decide.
+    known = any(long and not links and stops >= LEAST_STOP_WORDS for links, long, stops in seen)
+    labels: list[bool | None] = []
+    for (text, _), (links, long, stops) in zip(blocks, seen):
+        if links:
             labels.append(False)
-        elif len(words) >= LONG_WORDS and stops >= LEAST_STOP_WORDS:
+        elif long and (stops >= LEAST_STOP_WORDS or not marked and (not known or 4 * len(_LATIN.findall(text.lower())) < len(text))):
             labels.append(True)
         else:
-            labels.append(False if len(words) >= LONG_WORDS and not marked and stops == 0 else None)
+            labels.append(False if long and not marked and stops == 0 else None)
     before, after = list(labels), list(labels)
     for k in range(1, len(labels)):
         before[k] = before[k - 1] if labels[k] is None else labels[k]

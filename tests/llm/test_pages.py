@@ -54,6 +54,15 @@ def test_wrappers_are_no_frames():
     assert main_text(f"<div>{long}</div>{notes * 9}<div class=related><article>Read more</article></div>") == long
 
 
+def test_unmarked_pages_in_other_languages():
+    texts = ["Старый дом стоял на берегу реки " * 5, "Το παλιό σπίτι ήταν κοντά στο ποτάμι " * 5, "كان البيت القديم قريبا من النهر " * 5,
+             "오래된 집은 강가에 서 있었다 " * 5, "Stary dom stał nad brzegiem rzeki " * 5, "古い家は川のほとりに立っていた。" * 5]
+    notice = "we use the best of what is in the house and on the table for you and it is good to be with us"
+    for text in map(str.strip, texts):
+        assert main_text(f"<ul><li><a href=1>1</a></ul><h1>777</h1><div>{text}</div><div><a href=2>2</a></div>") == f"777 {text}"
+    assert main_text(f"<div>{texts[0]}</div><div><a href=2>2</a></div><div>{notice}</div>") == f"{texts[0]}{notice}"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 1, 1), (2, None, "", 1, 1), (3, "u", "plain words", 1, 1), (3, "u", "plain words", 1, 1), (None, "u", "<p>cut &am", 1, 1), (5, "u", "<!-- open <p>x", 1, 1), (6, "u", "<p>a</p>" * 100_000, 1, 1)]
     got = extracted(spark.createDataFrame(pages, PAGES)).collect()
