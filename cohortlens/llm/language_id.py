@@ -19,7 +19,7 @@ from cohortlens.llm.storage import prepare
 
 GRAMS = 3
 PROFILE = 300
-# About so many labelled texts at most teach the profiles.
+# About so many labelled texts of each language at most teach its profile.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 _PIECE = 1 << 19
@@ -54,10 +54,15 @@ def frequent_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def profiles(labelled: DataFrame, most: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """For each language of ``labelled`` (doc_id, text, lang), its PROFILE most frequent n-grams in order."""
+    """For each language of ``labelled`` (doc_id, text, lang), its PROFILE most frequent n-grams in order.
+
+    A language of up to ``most`` texts is learned from all of them, a larger one
+    from a sample of about that size.
+    """
     known = labelled.where("lang is not null and text is not null")
-    share = min(1.0, most / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("profile")), F.lit(1_000_000)) < int(share * 1_000_000))
+    # A row per language, as few as the profiles that are collected below.
+    shares = known.groupBy("lang").agg((F.lit(most) / F.count("*")).alias("share"))
+    known = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id", F.lit("profile")), F.lit(1 << 40)) < F.col("share") * (1 << 40))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -31,6 +31,12 @@ def test_held_out_languages(spark):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.97 * len(rows) > 50
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up labels: one text each of 20 languages among 2,000 of one.
+    rows = [(k, "plain words", "common") for k in range(2000)] + [(2000 + k, chr(97 + k) * 9, f"rare {k}") for k in range(20)]
+    assert len(language_id.profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=100)) == 21
+
+
 def test_odd_rows_get_a_score_each(spark):
     docs, labels = tables(spark)
     odd = spark.createDataFrame(ODD, DOCS)
