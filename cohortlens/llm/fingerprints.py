@@ -31,6 +31,8 @@ SLOTS = 128
 CUT = 64
 LONGEST = 256
 SAME = 0.75
+# Fingerprints of one band that are compared with all others of it in one group.
+GROUP = 512
 _PIECE = 1 << 18
 
 _rng = np.random.Generator(np.random.PCG64(20))
@@ -153,17 +155,54 @@ def fingerprinted(rows: DataFrame, text: str = "text", others: tuple[str, ...] =
 def first_alike(marked: DataFrame, fingerprint: str = "fingerprint", width: int = 8, least: float = SAME) -> DataFrame:
     """For rows (doc_id, fingerprint) like an earlier one: doc_id and twin, the smallest such doc_id of its bands.
 
-    Fingerprints are cut into bands of ``width`` hex digits. Each row is compared
-    with the first of every band it is in, on the whole fingerprint. Rows without
-    an id and empty texts have no twin.
+    Fingerprints are cut into bands of ``width`` hex digits. Each distinct one is
+    compared with the first of every band it is in, on the whole fingerprint. One
+    that is not like the first is compared with all others of the band before it,
+    in groups of about GROUP, so a band of any size is dealt over many tasks.
+    Rows without an id and empty texts have no twin.
     """
     prepare(marked.sparkSession)
     n = 2 * SLOTS // width
-    rows = marked.where(F.col("doc_id").isNotNull() & F.col(fingerprint).rlike("[1-9a-f]")).select("doc_id", F.col(fingerprint).alias("mark"))
+    rows = marked.where(F.col("doc_id").isNotNull() & F.col(fingerprint).rlike("[1-9a-f]")).select(F.col("doc_id").cast("long"), F.col(fingerprint).alias("mark"))
+    classes = rows.groupBy("mark").agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last")).checkpoint()
     cut = [F.struct(F.lit(k).alias("k"), F.substring("mark", 1 + k * width, width).alias("v")) for k in range(n)]
-    bands = rows.select("doc_id", "mark", F.explode(F.array(*cut)).alias("band"))
-    first = bands.groupBy("band").agg(F.min(F.struct("doc_id", "mark")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = bands.join(first, "band").where(F.col("first.doc_id") < F.col("doc_id")).select("doc_id", "mark", "first").distinct()
+    bands = classes.select("id", "mark", F.explode(F.array(*cut)).alias("band"))
+    first = bands.groupBy("band").agg(F.min(F.struct("id", "mark")).alias("first"), F.count("*").alias("n")).where("n > 1")
     equal = sum(((F.substring("mark", 1 + 2 * k, 2) == F.substring("first.mark", 1 + 2 * k, 2)).cast("int") for k in range(SLOTS)), F.lit(0))
     both = (equal / SLOTS - 1 / 256) / (1 - 1 / 256)
-    return pairs.where(2 * both / (1 + both) >= least).groupBy("doc_id").agg(F.min("first.doc_id").alias("twin"))
+    met = bands.join(first, "band").where(F.col("first.id") < F.col("id")).select("band", "id", "mark", F.col("first.id").alias("twin"), (2 * both / (1 + both) >= least).alias("alike")).checkpoint()
+
+    # The rest of a band, in groups; each group meets all members of the band, the first aside.
+    rest = met.where("not alike")
+    groups = rest.groupBy("band").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
+    asked = rest.join(groups, "band").select("band", F.pmod(F.xxhash64("id"), "groups").alias("part"), F.lit(0).alias("role"), "id", "mark")
+    others = met.join(groups, "band").select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"), F.lit(1).alias("role"), "id", "mark")
+    dealt = asked.unionByName(others).select(F.struct("band", "part").alias("key"), "role", "id", "mark").repartition("key").sortWithinPartitions("key", "role", "id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, marks, open_ = None, [], [], np.zeros(0, bool)
+        own, own_marks = np.zeros(0, np.int64), np.zeros((0, SLOTS), np.uint8)
+        for batch in batches:
+            found = []
+            for now, role, one, mark in zip(*(c.to_pylist() for c in batch.columns)):
+                if now != key:
+                    key, ids, marks, own = now, [], [], None
+                mark = np.frombuffer(bytes.fromhex(mark), np.uint8)
+                if role == 0:
+                    ids.append(one)
+                    marks.append(mark)
+                    continue
+                if own is None:
+                    own, own_marks, open_ = np.array(ids, np.int64), np.array(marks, np.uint8).reshape(-1, SLOTS), np.ones(len(ids), bool)
+                # Members come by ascending id, so the first one alike is the smallest.
+                at = np.flatnonzero(open_ & (own > one))
+                at = at[likeness(own_marks[at], mark) >= least]
+                found += [(int(x), one) for x in own[at]]
+                open_[at] = False
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["id", "twin"])
+
+    links = met.where("alike").select("id", "twin").unionByName(dealt.mapInArrow(compare, "id long, twin long")).groupBy("id").agg(F.min("twin").alias("twin"))
+    # Equal fingerprints are alike: the later rows of a class have its first as a twin, or that one's twin.
+    twins = classes.join(links, "id", "left").where("twin is not null or last > id").select("mark", "id", "twin")
+    return rows.join(twins, "mark").select("doc_id", F.when(F.col("doc_id") > F.col("id"), F.least("id", "twin")).otherwise(F.col("twin")).alias("twin")).where(
+        "twin is not null").groupBy("doc_id").agg(F.min("twin").alias("twin"))

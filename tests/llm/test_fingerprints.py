@@ -34,3 +34,19 @@ def test_first_alike_finds_copies(spark):
     assert marked.count() == len(rows) and marked.columns == ["doc_id", "fingerprint"]
     assert {r.doc_id: r.twin for r in fp.first_alike(marked).collect()} == {12: 3, 13: 5}
     assert fp.fingerprinted(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_first_alike_agrees_with_all_pairs_of_a_template(spark, monkeypatch):
+    monkeypatch.setattr(fp, "GROUP", 16)  # several groups a band
+    # Made-up fingerprints: a shared template of 40 slots, and families that also share most of the others.
+    rnd = np.random.default_rng(5)
+    template, families = rnd.integers(1, 256, 40), rnd.integers(1, 256, (30, 88))
+    marks = np.array([[*template, *np.where(rnd.random(88) < 0.25, rnd.integers(1, 256, 88), families[k % 30])] for k in range(150)], np.uint8)
+    marks[140:] = marks[60:70]
+    want = {}
+    for k in range(1, len(marks)):
+        alike = np.flatnonzero(fp.likeness(marks[:k], marks[k]) >= fp.SAME)
+        if len(alike):
+            want[k] = int(alike[0])
+    rows = spark.createDataFrame([(k, m.tobytes().hex()) for k, m in enumerate(marks)], "doc_id long, fingerprint string")
+    assert len(want) > 80 and {r.doc_id: r.twin for r in fp.first_alike(rows).collect()} == want
