@@ -5,10 +5,14 @@ Each job takes (spark, folder) and returns a DataFrame over whole tables.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, repeated_passages, toxicity, url_rules
+from cohortlens.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, repeated_passages, token_shards, toxicity, url_rules
+from cohortlens.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +79,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(3) == 1
     found = language_id.identified(_table(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of each document lie, read back from the searchable token files that this writes.
+
+    ``tokenizer`` is a tokenizer's file; by default, the English one of the folder that TOKENIZER_DIR names.
+    """
+    path = f"{checkpoint_root(spark)}/token-shards-{uuid.uuid4().hex}"
+    token_shards.write(_table(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return token_shards.documents(spark, path)
