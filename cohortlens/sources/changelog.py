@@ -8,7 +8,9 @@ deliveries of an event collapse, and arrival order does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -47,14 +49,22 @@ def state_columns(collection: str) -> list[str]:
     return [f.name for f in ENVELOPES[collection].fields if f.name != "old_data"]
 
 
+def state_schema(collection: str) -> StructType:
+    """Schema of a latest-state row."""
+    return StructType([f for f in ENVELOPES[collection].fields if f.name != "old_data"])
+
+
 def read_changelog(spark: SparkSession, path: str, collection: str, fmt: str = "parquet") -> DataFrame:
     """Scan a change log under its declared envelope schema, never an inferred one."""
     return spark.read.schema(ENVELOPES[collection]).format(fmt).load(path)
 
 
-def newest_events(changelog: DataFrame, collection: str) -> DataFrame:
+def newest_events(changelog: DataFrame, collection: str, within: tuple[str, ...] = ()) -> DataFrame:
     """Newest event of every document, tombstones (DELETE) included.
 
+    Columns ``within``, equal for all events of a document, are kept; events dealt
+    out by them are not shuffled again.
+
     A grouped ``max`` over a struct ordered by (timestamp, event_id) picks the
     winner with a partial aggregation before the shuffle on document_name, so
     repeated deliveries and many versions of one document combine map-side.
@@ -62,9 +72,9 @@ def newest_events(changelog: DataFrame, collection: str) -> DataFrame:
     cols = state_columns(collection)
     rest = [c for c in cols if c not in ("document_name", "timestamp", "event_id")]
     newest = F.max(F.struct("timestamp", "event_id", *rest)).alias("e")
-    return changelog.groupBy("document_name").agg(newest).select(
-        "document_name", *[F.col(f"e.{c}").alias(c) for c in cols if c != "document_name"]
-    ).select(*cols)
+    return changelog.groupBy(*within, "document_name").agg(newest).select(
+        *within, "document_name", *[F.col(f"e.{c}").alias(c) for c in cols if c != "document_name"]
+    ).select(*cols, *within)
 
 
 def live(state: DataFrame) -> DataFrame:
@@ -75,3 +85,18 @@ def live(state: DataFrame) -> DataFrame:
 def latest_state(changelog: DataFrame, collection: str) -> DataFrame:
     """Latest live version of every document of a change log."""
     return live(newest_events(changelog, collection))
+
+
+def states_at(changelog: DataFrame, collection: str, days: list[dt.date]) -> DataFrame:
+    """Versions of documents that were live at the end (UTC) of one or more of ``days``, which ascend.
+
+    Each version comes once, with those days in the array column ``days``, so a
+    payload is read once however many days it was in force. A version holds until
+    the next event of its document. Repeated deliveries of an event change nothing.
+    """
+    cols = state_columns(collection)
+    later = F.lead("timestamp").over(Window.partitionBy("document_name").orderBy("timestamp", "event_id"))
+    ends = F.array(*[F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), dt.timezone.utc)) for d in days])
+    held = F.filter(F.arrays_zip(ends.alias("end"), F.array(*map(F.lit, days)).alias("day")), lambda x: (F.col("timestamp") < x["end"]) & (F.col("until").isNull() | (F.col("until") >= x["end"])))
+    versions = live(changelog.select(*cols, later.alias("until"))).withColumn("days", F.transform(held, lambda x: x["day"]))
+    return versions.where(F.size("days") > 0).drop("until")

@@ -148,8 +148,8 @@ def rebuild(spark: SparkSession, sources: dict[str, str], root: str, as_of: dt.d
     states, reports = {}, []
     for collection, path in sources.items():
         log = changelog.read_changelog(spark, path, collection)
-        changelog.newest_events(log, collection).write.parquet(f"{aside}/{collection}")
-        states[collection] = changelog.live(spark.read.parquet(f"{aside}/{collection}"))
+        refresh.write_buckets(log.select(*changelog.state_columns(collection)), collection, f"{aside}/{collection}")
+        states[collection] = changelog.live(spark.read.parquet(f"{aside}/{collection}").drop("bucket"))
         reports.append(_compared(f"latest_{collection}", refresh.read_state(spark, state_root, collection), states[collection]))
     x = Layers.from_latest(spark, states, as_of=as_of)
     rollup = marts.participant_rollup(x.participants, x.journeys, x.sessions, x.scores, as_of)

@@ -3,15 +3,17 @@ states, with optional rebuilds of derived tables after each micro-batch.
 
 The three change logs are read as one stream (a union of file sources, each
 under its declared envelope). ``foreachBatch`` folds every micro-batch into
-the stored state of each collection:
+the stored state of each collection. The state is dealt into BUCKETS by a hash
+of the document name, and only the buckets that the batch touches are read and
+written:
 
-    new state = newest event per document of (previous state ∪ batch)
+    new bucket = newest event per document of (previous bucket ∪ its events)
 
 The state keeps tombstones (documents whose newest event is a DELETE), so a
 late, older update can never revive a deleted document; readers drop them.
-Each fold is written to a new folder named by the micro-batch id, and the
-previous state is the newest complete folder with a smaller id. Each attempt
-writes its own sub-folder, so nothing is ever overwritten or deleted: a
+Each fold is written to a new folder named by the micro-batch id. A bucket's
+content is what the newest complete folder that has the bucket holds. Each
+attempt writes its own sub-folder, so nothing is ever overwritten or deleted: a
 replayed micro-batch recomputes the same content from the same inputs, and a
 restart resumes from the checkpoint without loss or double counting. Order
 comes from (timestamp, event_id), so no watermark is needed.
@@ -32,8 +34,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources import changelog
 
 _VERSION = re.compile(r"^batch=(\d+)$")
+_BUCKET = re.compile(r"^bucket=(\d+)$")
 _ALL = changelog.state_columns("users")
 
+# Parts of a stored state. About as many tasks can fold a large micro-batch, and a small one
+# rewrites as many parts as it has documents at most. Fixed for the life of a state.
+BUCKETS = 64
+
+# Attempts named so replace the whole table, whatever earlier versions hold.
+_WHOLE = "whole="
+
 RefreshHook = Callable[[SparkSession, dict[str, DataFrame], int, dt.datetime], None]
 
 
@@ -50,7 +60,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def source_key(spark: SparkSession, sources: dict[str, str]) -> str:
     """Short name of a set of sources. A single file that was replaced is a new source; a folder stays the same."""
-    parts = []
+    parts = [f"{BUCKETS} buckets"]
     for _, path in sorted(sources.items()):
         fs, p = _fs(spark, path)
         parts.append(path.rstrip("/"))
@@ -61,10 +71,10 @@ def source_key(spark: SparkSession, sources: dict[str, str]) -> str:
 
 
 def publish_attempt(spark: SparkSession, staged: str, root: str, name: str) -> None:
-    """Make finished data the current content of the newest version of ``name``."""
+    """Make finished data, which must be whole, the current content of the newest version of ``name``."""
     fs, version = _fs(spark, version_path(root, name, latest_version(spark, root, name) or 0))
     fs.mkdirs(version)
-    target = _fs(spark, f"{version.toString()}/attempt={uuid.uuid4().hex}")[1]
+    target = _fs(spark, f"{version.toString()}/{_WHOLE}{uuid.uuid4().hex}")[1]
     if not fs.rename(_fs(spark, staged)[1], target):
         raise OSError(f"could not publish {staged} as {target.toString()}")
 
@@ -145,31 +155,54 @@ def changelog_stream(
     return out
 
 
+def bucket_paths(spark: SparkSession, state_root: str, collection: str, before: int | None = None) -> dict[int, str]:
+    """Where the current content of each bucket lies; versions from ``before`` on are passed over."""
+    versions = complete_versions(spark, state_root, collection)
+    found: dict[int, str] = {}
+    for version in sorted((v for v in versions if before is None or v < before), reverse=True):
+        fs, folder = _fs(spark, versions[version])
+        for status in fs.listStatus(folder):
+            m = _BUCKET.match(status.getPath().getName())
+            if m:
+                found.setdefault(int(m.group(1)), status.getPath().toString())
+        if len(found) == BUCKETS or folder.getName().startswith(_WHOLE):
+            break
+    return found
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("document_name"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def write_buckets(events: DataFrame, collection: str, path: str) -> None:
+    """Write the newest event of each document, a folder for each bucket.
+
+    Events are dealt out by bucket once, which serves both the grouping and the files.
+    """
+    dealt = events.select("*", _bucket()).repartition("bucket")
+    changelog.newest_events(dealt, collection, within=("bucket",)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+
+
+def _read_buckets(spark: SparkSession, collection: str, paths: list[str]) -> DataFrame:
+    schema = changelog.state_schema(collection)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_state(spark: SparkSession, state_root: str, collection: str, with_tombstones: bool = False) -> DataFrame:
     """The newest stored state of a collection (live documents unless asked)."""
-    v = latest_version(spark, state_root, collection)
-    cols = changelog.state_columns(collection)
-    if v is None:
-        schema = changelog.envelope(collection)
-        empty = spark.createDataFrame([], schema).select(*cols)
-        return empty
-    state = spark.read.parquet(version_data(spark, state_root, collection, v)).select(*cols)
+    state = _read_buckets(spark, collection, list(bucket_paths(spark, state_root, collection).values()))
     return state if with_tombstones else changelog.live(state)
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, collections: list[str]) -> dict[str, DataFrame]:
-    """Fold one micro-batch into the stored state of each collection it touches."""
+    """Fold one micro-batch into the buckets that it touches of each collection's stored state."""
     for collection in collections:
-        cols = changelog.state_columns(collection)
-        part = batch.where(F.col("collection") == collection).select(*cols)
-        if part.isEmpty():
-            continue
-        prev = latest_version(spark, state_root, collection, before=batch_id)
-        merged = part
-        if prev is not None:
-            merged = spark.read.parquet(version_data(spark, state_root, collection, prev)).select(*cols).unionByName(part)
-        state = changelog.newest_events(merged, collection)
-        state.write.mode("errorifexists").parquet(attempt_path(state_root, collection, batch_id))
+        part = batch.where(F.col("collection") == collection).select(*changelog.state_columns(collection))
+        touched = [r.bucket for r in part.select(_bucket()).distinct().collect()]  # BUCKETS at most
+        if touched:
+            held = bucket_paths(spark, state_root, collection, before=batch_id)
+            old = _read_buckets(spark, collection, [held[b] for b in touched if b in held])
+            write_buckets(old.unionByName(part), collection, attempt_path(state_root, collection, batch_id))
     return {c: read_state(spark, state_root, c) for c in collections}
 
 

@@ -64,6 +64,38 @@ def test_replayed_batch_leaves_state_unchanged(spark, scratch_dir):
     assert collect(refresh.read_state(spark, root, "users")) == first
 
 
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch_dir):
+    src = os.path.join(data_dir("sf0.001"), "user_changelog.parquet")
+    batch = spark.read.parquet(src).select(F.lit("users").alias("collection"), *COLS)
+    root = os.path.join(scratch_dir, "state")
+    refresh.fold_batch(spark, batch, 0, root, ["users"])
+    before = refresh.bucket_paths(spark, root, "users")
+    name = batch.agg(F.min("document_name")).first()[0]
+    change = batch.where(F.col("document_name") == name).limit(1).withColumns(
+        {"timestamp": F.lit(dt.datetime(2027, 1, 1)), "operation": F.lit("UPDATE"), "data": F.lit('{"gender":"X"}')})
+    refresh.fold_batch(spark, change, 1, root, ["users"])
+    after = refresh.bucket_paths(spark, root, "users")
+    changed = [b for b in after if after[b] != before[b]]
+    assert len(before) > 10 and after.keys() == before.keys() and len(changed) == 1
+    state = {r.document_name: r.data for r in refresh.read_state(spark, root, "users").collect()}
+    want = {r.document_name: r.data for r in changelog.latest_state(batch, "users").collect()}
+    assert state == want | {name: '{"gender":"X"}'}
+
+
+def test_a_rebuild_replaces_all_buckets(spark, scratch_dir):
+    incoming, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "root")
+    for table in changelog.TABLE_NAMES.values():
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet")).write.parquet(f"{incoming}/{table}.parquet")
+    sources = jobs.sources_in(incoming, ["users", "journeys", "sessions"])
+    jobs.run_once(spark, sources, root, f"{root}/checkpoint", jobs.engagement_hook(root))
+    stray = spark.createDataFrame([("users", "x/users/ghost", "ghost", dt.datetime(2026, 1, 1), "9", "CREATE", "{}", "{}")], ["collection", *COLS])
+    refresh.fold_batch(spark, stray, 7, f"{root}/state", ["users"])
+    report = {r.table_name: (r.only_refreshed, r.only_rebuilt) for r in jobs.rebuild(spark, sources, root).collect()}
+    assert report == {"latest_users": (1, 0), "latest_journeys": (0, 0), "latest_sessions": (0, 0), "unit_engagement": (0, 0)}
+    want = changelog.latest_state(spark.read.parquet(sources["users"]), "users")
+    assert collect(jobs.latest_state(spark, root, "users")) == collect(want)
+
+
 def test_tombstone_blocks_late_update(spark, scratch_dir):
     b = LogBuilder()
     t = dt.datetime(2026, 3, 1)
