@@ -41,13 +41,16 @@ PATH_PARAM_FIELDS = "userId STRING, journeyId STRING"
 _MIN_EPOCH = -62135596800
 _MAX_EPOCH = 253402300799
 
+# Stands after a payload while it is checked.
+_END = "end of payload"
+
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse(c: Column, fields: str) -> Column:
-    """Parse a JSON payload into a struct whose leaves are all text."""
-    return F.from_json(c, fields)
+    """Parse a JSON payload into a struct whose leaves are all text; NULL unless it is exactly one JSON value."""
+    return F.from_json(F.when(is_valid_json(c), c), fields)
 
 
 def scalar_text(c: Column) -> Column:
@@ -103,5 +106,10 @@ def first_matching(arr: Column, key: str, value: str, field: str) -> Column:
 
 
 def is_valid_json(c: Column) -> Column:
-    """True when the text parses as a JSON value (duplicate keys allowed)."""
-    return F.get_json_object(c, "$").isNotNull()
+    """True when the text is one whole JSON value (duplicate keys allowed).
+
+    Spark's JSON functions stop after the first value and ignore what follows. So
+    the text is read as the first of two elements of an array: anything after its
+    first value breaks the array or moves the second element.
+    """
+    return F.coalesce(F.get_json_object(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')), "$[1]") == _END, F.lit(False))

@@ -98,6 +98,19 @@ def with_sessions(
     return matched.unionByName(alone)
 
 
+def with_progress(people: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add to each participant how many cohort rows (one per session, one if none),
+    rows with a completion flag and completed sessions it has.
+
+    Sessions are summed up by owner before the join, so reports on completion
+    never join single sessions, and a heavy account is one row.
+    """
+    totals = sessions.groupBy(F.col("participant_master_id").alias("user_id")).agg(
+        F.count("*").alias("session_rows"), F.count("is_completed").alias("flagged_rows"), F.count_if("is_completed").alias("done_rows"))
+    return people.join(totals, "user_id", "left").withColumns({
+        "session_rows": F.coalesce("session_rows", F.lit(1)), "flagged_rows": F.coalesce("flagged_rows", F.lit(0)), "done_rows": F.coalesce("done_rows", F.lit(0))})
+
+
 def dashboard_cohort(
     participants: DataFrame,
     sessions: DataFrame,

@@ -64,15 +64,15 @@ def _participant_exprs():
     return keep, cols, quality
 
 
-def participants(latest_users: DataFrame) -> DataFrame:
-    """One row per user document with a non-blank id, outside the test cities.
+def participants(latest_users: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user document with a non-blank id, outside the test cities; ``carried`` columns come along.
 
     Gender and risk are normalised, the unit key is the trimmed organization id
     (``UNK_UHS`` when missing), the test flag is NULL when no city is known, and
     the quality flag is WARN when gender, risk or unit is unknown.
     """
     keep, cols, quality = _participant_exprs()
-    return user_fields(latest_users).where(keep).select(*cols).select("*", quality)
+    return user_fields(latest_users).where(keep).select(*cols, *carried).select("*", quality)
 
 
 @per_context
@@ -138,12 +138,12 @@ def _journey_exprs():
     ]
 
 
-def journeys(latest_journeys: DataFrame) -> DataFrame:
-    """One row per journey document whose owner (from the path) is known."""
+def journeys(latest_journeys: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per journey document whose owner (from the path) is known; ``carried`` columns come along."""
     j = latest_journeys.select(
-        "document_id", P.parse(F.col("data"), P.JOURNEY_FIELDS).alias("j"), owner_of().alias("owner")
+        "document_id", *carried, P.parse(F.col("data"), P.JOURNEY_FIELDS).alias("j"), owner_of().alias("owner")
     )
-    return j.where(~is_blank(F.col("owner"))).select(*_journey_exprs())
+    return j.where(~is_blank(F.col("owner"))).select(*_journey_exprs(), *carried)
 
 
 @per_context

@@ -53,8 +53,8 @@ def _stack_cols(**cols) -> list:
 
 
 @per_context
-def _journey_fact_exprs(as_of: dt.date):
-    recent_from = F.date_sub(F.lit(as_of), 7)
+def _journey_fact_exprs(as_of: dt.date | str):
+    recent_from = F.date_sub(F.col(as_of) if isinstance(as_of, str) else F.lit(as_of), 7)
     j = [
         "participant_master_id",
         "journey_id",
@@ -99,17 +99,21 @@ def _journey_fact_exprs(as_of: dt.date):
     return j, s, aggs, complete
 
 
-def journey_facts(journeys: DataFrame, sessions: DataFrame, as_of: dt.date = cfg.DEFAULT_AS_OF) -> DataFrame:
+def journey_facts(
+    journeys: DataFrame, sessions: DataFrame, as_of: dt.date | str = cfg.DEFAULT_AS_OF, by: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per (participant, journey id) seen in journeys or sessions.
 
+    ``by`` names further columns to group on, and ``as_of`` may be one of them.
+
     Journeys and sessions are stacked and grouped once on the two keys; the
     session side is combined map-side, so a heavy account costs no skewed join.
     """
     j_cols, s_cols, aggs, complete = _journey_fact_exprs(as_of)
     return (
-        journeys.select(*j_cols)
-        .unionByName(sessions.select(*s_cols))
-        .groupBy("participant_master_id", "journey_id")
+        journeys.select(*by, *j_cols)
+        .unionByName(sessions.select(*by, *s_cols))
+        .groupBy(*by, "participant_master_id", "journey_id")
         .agg(*aggs)
         .withColumn("is_complete", complete)
     )
@@ -202,24 +206,28 @@ def participant_rollup(
     participants: DataFrame,
     journeys: DataFrame,
     sessions: DataFrame,
-    scores: DataFrame,
-    as_of: dt.date = cfg.DEFAULT_AS_OF,
+    scores: DataFrame | None,
+    as_of: dt.date | str = cfg.DEFAULT_AS_OF,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per curated participant with every fact the marts count."""
+    """One row per curated participant with every fact the marts count.
+
+    ``by`` names further columns that all tables share, for a rollup of several
+    days at once; ``as_of`` may be one of them. Without ``scores``, all facts
+    about scores are zero or NULL.
+    """
     base, facts, scored, aggs, derived = _rollup_exprs()
-    stacked = (
-        participants.select(*base)
-        .unionByName(journey_facts(journeys, sessions, as_of).select(*facts))
-        .unionByName(scores.select(*scored))
-    )
-    rolled = stacked.groupBy("participant_master_id").agg(*aggs).where(F.col("is_base")).drop("is_base")
+    stacked = participants.select(*by, *base).unionByName(journey_facts(journeys, sessions, as_of, by).select(*by, *facts))
+    if scores is not None:
+        stacked = stacked.unionByName(scores.select(*by, *scored))
+    rolled = stacked.groupBy(*by, "participant_master_id").agg(*aggs).where(F.col("is_base")).drop("is_base")
     return rolled.select("*", *derived)
 
 
-def _overdue_sessions(sessions: DataFrame) -> DataFrame:
+def _overdue_sessions(sessions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct OVERDUE session ids with their owner (usually empty)."""
     return sessions.where(F.col("session_status") == "OVERDUE").select(
-        "participant_master_id", "session_document_id"
+        *by, "participant_master_id", "session_document_id"
     )
 
 
@@ -237,11 +245,12 @@ ENGAGEMENT_COLUMNS = [
 ]
 
 
-def unit_engagement(rollup: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per unit key: participants, quality OK, baseline, active in the last 7 days
+def unit_engagement(rollup: DataFrame, sessions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per unit key (and ``by``): participants, quality OK, baseline, active in the last 7 days
     (or never accessed), overdue sessions and participants, abandoned, and
     completed journeys."""
-    per_unit = rollup.groupBy("health_unit_key").agg(
+    keys = [*by, "health_unit_key"]
+    per_unit = rollup.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("participants"),
         F.count_if(F.col("record_quality_flag") == "OK").alias("quality_ok"),
         F.count_if("baseline").alias("baseline_done"),
@@ -251,13 +260,13 @@ def unit_engagement(rollup: DataFrame, sessions: DataFrame) -> DataFrame:
         F.sum("completed_journeys").cast("long").alias("completed_journeys"),
     )
     overdue = (
-        _overdue_sessions(sessions)
-        .join(rollup.select("participant_master_id", "health_unit_key"), "participant_master_id")
-        .groupBy("health_unit_key")
+        _overdue_sessions(sessions, by)
+        .join(rollup.select(*keys, "participant_master_id"), [*by, "participant_master_id"])
+        .groupBy(*keys)
         .agg(F.count_distinct("session_document_id").alias("overdue_sessions"))
     )
-    return per_unit.join(overdue, "health_unit_key", "left").select(
-        "health_unit_key",
+    return per_unit.join(overdue, keys, "left").select(
+        *keys,
         "participants",
         "quality_ok",
         _pct(F.col("quality_ok"), F.col("participants")).alias("pct_quality_ok"),

@@ -10,6 +10,8 @@ no cross join is needed.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,29 +29,13 @@ def _round1(c):
     return F.bround(c, 1)
 
 
-def headline_kpis(users: DataFrame, rows: DataFrame) -> DataFrame:
-    """Participants, mean PHQ and GAD, and completed ÷ all rows × 100 (0 if none).
-
-    Users and rows are stacked into one frame so one aggregation computes both
-    sides without a join.
-    """
-    u = users.select(F.lit(True).alias("is_user"), "phq_score", "gad_score", F.lit(None).cast("boolean").alias("done"))
-    r = rows.select(
-        F.lit(False).alias("is_user"),
-        F.lit(None).cast("double").alias("phq_score"),
-        F.lit(None).cast("double").alias("gad_score"),
-        F.col("isCompleted").alias("done"),
-    )
-    both = u.unionByName(r)
-    n_rows = F.count_if(~F.col("is_user"))
-    return both.agg(
-        F.count_if(F.col("is_user")).alias("participants"),
-        F.avg("phq_score").alias("phq_mean"),
-        F.avg("gad_score").alias("gad_mean"),
-        F.when(n_rows == 0, F.lit(0.0))
-        .otherwise(F.lit(100.0) * F.count_if(~F.col("is_user") & F.coalesce(F.col("done"), F.lit(False))) / n_rows)
-        .alias("completion_rate"),
-    )
+def headline_kpis(people: DataFrame) -> DataFrame:
+    """Participants, mean PHQ and GAD, and completed ÷ all session rows × 100 (0 if
+    none), from participants with their progress (``cohort.with_progress``)."""
+    rate = F.lit(100.0) * F.sum("done_rows") / F.sum("session_rows")
+    return people.agg(
+        F.count("*").alias("participants"), F.avg("phq_score").alias("phq_mean"), F.avg("gad_score").alias("gad_mean"),
+        F.coalesce(rate, F.lit(0.0)).alias("completion_rate"))
 
 
 def participants_by_unit(users: DataFrame) -> DataFrame:
@@ -67,29 +53,21 @@ def scores_by_unit_long(users: DataFrame) -> DataFrame:
     return scores_by_unit(users).unpivot("ubs_name", ["phq_mean", "gad_mean"], "instrument", "mean")
 
 
-def completion_by_unit(rows: DataFrame) -> DataFrame:
+def _completion_pct():
+    flagged = F.sum("flagged_rows")
+    return F.when(flagged == 0, F.lit(0.0)).otherwise(F.try_divide(F.lit(100.0) * F.sum("done_rows"), flagged))
+
+
+def completion_by_unit(people: DataFrame) -> DataFrame:
     """100 × completed ÷ rows with a completion flag, per unit name; 0 when none."""
-    flagged = F.count_if(F.col("isCompleted").isNotNull())
-    return rows.groupBy("ubs_name").agg(
-        F.when(flagged == 0, F.lit(0.0))
-        .otherwise(F.lit(100.0) * F.count_if(F.col("isCompleted")) / flagged)
-        .alias("completion_pct")
-    )
+    return people.groupBy("ubs_name").agg(_completion_pct().alias("completion_pct"))
 
 
-def unit_summary(users: DataFrame, rows: DataFrame) -> DataFrame:
+def unit_summary(people: DataFrame) -> DataFrame:
     """Head count, mean scores and completion per unit, rounded to 1 decimal."""
-    per_user = users.groupBy("ubs_name").agg(
-        F.count(F.lit(1)).alias("participants"), F.avg("phq_score").alias("phq_mean"), F.avg("gad_score").alias("gad_mean")
-    )
-    done = completion_by_unit(rows)
-    return per_user.join(done, "ubs_name", "left").select(
-        "ubs_name",
-        "participants",
-        _round1(F.col("phq_mean")).alias("phq_mean"),
-        _round1(F.col("gad_mean")).alias("gad_mean"),
-        _round1(F.coalesce(F.col("completion_pct"), F.lit(0.0))).alias("completion_pct"),
-    )
+    return people.groupBy("ubs_name").agg(
+        F.count("*").alias("participants"), _round1(F.avg("phq_score")).alias("phq_mean"), _round1(F.avg("gad_score")).alias("gad_mean"),
+        _round1(_completion_pct()).alias("completion_pct"))
 
 
 def city_summary(users: DataFrame) -> DataFrame:
@@ -325,3 +303,21 @@ def participant_dossier(profile: DataFrame, progress: DataFrame, history: DataFr
     scores = history.select(
         F.col("participant_id").alias("user_id"), "instrument", "rn", "score", "data_avaliacao", "status", "context")
     return profile.join(progress, "user_id", "left").join(scores, "user_id", "left")
+
+
+def territory_page(people: DataFrame) -> DataFrame:
+    """The reports of the unit statistics page as one long table: report, item, measure, value.
+
+    ``people`` are adherent participants with their progress, already narrowed to
+    the chosen cities and units. item joins a row's key values by ' / '.
+    """
+    page = {
+        "headline_kpis": (headline_kpis(people), []), "unit_summary": (unit_summary(people), ["ubs_name"]),
+        "city_summary": (city_summary(people), ["ubs_city"]), "gender_distribution": (gender_distribution(people), ["display_gender"]),
+        "severity_distribution": (severity_distribution(people), ["instrument", "band"]), "severity_prevalence": (severity_prevalence(people), ["ubs_name"]),
+    }
+    long = []
+    for name, (rows, keys) in page.items():
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in rows.columns if c not in keys]
+        long.append(rows.select(F.lit(name).alias("report"), F.concat_ws(" / ", *keys).alias("item"), F.explode(F.array(*values)).alias("x")))
+    return functools.reduce(DataFrame.unionByName, long).select("report", "item", "x.measure", "x.value")

@@ -37,3 +37,19 @@ def session_timeliness(latest_sessions: DataFrame, schedule: DataFrame, as_of: d
         F.col("document_name").alias("session_document_name"), "participant_master_id", "journey_id", "session_number",
         "release_at", "due_at", "timeliness", F.when(F.col("timeliness") == "OVERDUE", late).alias("days_overdue"),
     )
+
+
+def unit_journey_progress(participants: DataFrame, timeliness: DataFrame) -> DataFrame:
+    """Per unit and journey: how far participants have come, and how their sessions stand against their due dates.
+
+    Sessions are summed up per participant and journey before units are joined, so
+    an account with most of the sessions is one row there.
+    """
+    is_done, is_late = F.col("timeliness") == "COMPLETED", F.col("timeliness") == "OVERDUE"
+    own = timeliness.groupBy("participant_master_id", "journey_id").agg(
+        F.coalesce(F.max(F.when(is_done, F.col("session_number"))), F.lit(0)).alias("reached"),
+        F.count("*").alias("sessions"), F.count_if(is_done).alias("completed"), F.count_if(is_late).alias("overdue"))
+    units = participants.select("participant_master_id", "health_unit_key")
+    return own.join(units, "participant_master_id").groupBy("health_unit_key", "journey_id").agg(
+        F.count("*").alias("participants"), F.avg("reached").alias("mean_completed"), F.sum("sessions").alias("sessions"),
+        F.sum("completed").alias("completed_sessions"), F.sum("overdue").alias("overdue_sessions"), F.count_if(F.col("overdue") > 0).alias("overdue_participants"))

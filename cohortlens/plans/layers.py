@@ -171,6 +171,15 @@ class Layers:
         cohort row and all classification inputs are participant attributes."""
         return cohort.classify(self.cohort_people)
 
+    @cached_property
+    def adherent_progress(self) -> DataFrame:
+        """One row per adherent participant with the number of sessions held and completed."""
+        return self.progress_in()
+
+    def progress_in(self, cities: list[str] | None = None, units: list[str] | None = None) -> DataFrame:
+        """``adherent_progress`` of chosen cities and units; others are dropped before sessions are read."""
+        return cohort.with_progress(cohort.filter_territory(self.adherent_users, cities, units), self.sessions)
+
     @cached_property
     def adherent_users(self) -> DataFrame:
         """One row per adherent participant, computed without the session rows."""

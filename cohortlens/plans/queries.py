@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as cfg
-from ..operators import cohort, forms, lineage, marts, quality, reports, schedule, scores, timeline
-from ..session import checkpoint_root, table_path
+from ..operators import alerts, cohort, curate, eligibility, forms, history, identity, lineage, marts, quality, reports, schedule, scores, timeline
+from ..session import checkpoint_root, output_root, table_path
 from ..streaming import jobs as streams
 from ..streaming import refresh
-from ..sources import sinks, snapshot
+from ..sources import changelog, sinks, snapshot
 from . import publish
 from .layers import Layers
 
@@ -208,7 +208,7 @@ def participant_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Head count, mean scores and completion rate of adherent participants."""
     x = _layers(spark, base_dir)
-    return reports.headline_kpis(x.adherent_users, x.adherent_rows)
+    return reports.headline_kpis(x.adherent_progress)
 
 
 def participants_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,11 +223,11 @@ def scores_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def completion_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Session completion percentage of adherent participants per unit name (rows with a completion flag)."""
-    return reports.completion_by_unit(_layers(spark, base_dir).adherent_rows)
+    return reports.completion_by_unit(_layers(spark, base_dir).adherent_progress)
 
 
 def _unit_summary(x: Layers) -> DataFrame:
-    return reports.unit_summary(x.adherent_users, x.adherent_rows)
+    return reports.unit_summary(x.adherent_progress)
 
 
 def unit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,6 +255,15 @@ def severity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.severity_distribution(_layers(spark, base_dir).adherent_users)
 
 
+def territory_page(
+    spark: SparkSession, base_dir: str, cities: tuple[str, ...] = ("Pedra Azulada", "Vale-Sereno"), units: tuple[str, ...] = ()
+) -> DataFrame:
+    """The unit statistics page for chosen cities and units (none chosen: all), as one long table."""
+    checkpoint_root(spark)
+    people = _layers(spark, base_dir).progress_in(list(cities), list(units)).checkpoint()  # six reports read it
+    return reports.territory_page(people)
+
+
 def severity_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unit × moderate-or-above band counts per instrument, for units with such participants."""
     return reports.severity_by_unit(_layers(spark, base_dir).adherent_users)
@@ -577,6 +586,85 @@ def session_timeliness(spark: SparkSession, base_dir: str) -> DataFrame:
     return schedule.session_timeliness(x.latest_sessions, spark.read.parquet(x.path("session_schedule")), cfg.DEFAULT_AS_OF_TS)
 
 
+def unit_journey_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit and journey: how far participants have come, and sessions completed and overdue."""
+    return schedule.unit_journey_progress(_layers(spark, base_dir).participants, session_timeliness(spark, base_dir))
+
+
+def _logged_alerts(spark: SparkSession, found: DataFrame, name: str, at: dt.datetime) -> DataFrame:
+    """Write alerts to the log ``name`` in place of those of the same date, and return them."""
+    day = at.date()
+    log = sinks.replace_parts(spark, found.withColumn("alert_date", F.lit(day)), name, "alert_date", [day])
+    return log.where(F.col("alert_date") == F.lit(day)).drop("alert_date")
+
+
+def clinical_alerts(spark: SparkSession, base_dir: str, at: dt.datetime = cfg.DEFAULT_AS_OF_TS) -> DataFrame:
+    """Worsened scores and severity bands that hold now, written to a log by date."""
+    x = _layers(spark, base_dir)
+    checkpoint_root(spark)
+    changes = scores.score_change(x.score_log).checkpoint()
+    return _logged_alerts(spark, alerts.clinical_alerts(scores.worsening_alerts(changes), changes, x.participants), "clinical_alerts", at)
+
+
+def engagement_alerts(spark: SparkSession, base_dir: str, at: dt.datetime = cfg.DEFAULT_AS_OF_TS) -> DataFrame:
+    """Inactive participants, overdue sessions and abandoned journeys that hold now, written to a log by date."""
+    x = _layers(spark, base_dir)
+    timeliness = schedule.session_timeliness(x.latest_sessions, spark.read.parquet(x.path("session_schedule")), at)
+    return _logged_alerts(spark, alerts.engagement_alerts(timeline.inactivity_alerts(x.journeys, at), timeliness, x.journeys), "engagement_alerts", at)
+
+
+def unit_engagement_history(
+    spark: SparkSession, base_dir: str, first: dt.date = dt.date(2025, 11, 2), last: dt.date = dt.date(2026, 5, 10)
+) -> DataFrame:
+    """Unit engagement at the end of every week from ``first`` to ``last`` (Sundays); a rerun replaces only these weeks."""
+    x = _layers(spark, base_dir)
+    weeks = [first + dt.timedelta(weeks=k) for k in range((last - first).days // 7 + 1)]
+    found = history.unit_engagement_history(x.user_log, x.journey_log, x.session_log, weeks)
+    return sinks.replace_parts(spark, found, "unit_engagement_history", "week_end", weeks).where(F.col("week_end").isin(weeks))
+
+
+def clinical_reassessments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every PHQ, GAD and IGI submission ever recorded, with its change from the first and the previous one."""
+    return history.clinical_reassessments(_layers(spark, base_dir).user_log)
+
+
+def funnel_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sign-up month and stage up to the first completed session: participants and mean days since sign-up."""
+    x = _layers(spark, base_dir)
+    return history.funnel_timing(x.participants, x.scores, x.journey_log, x.session_log)
+
+
+def snapshot_reconciliation(
+    spark: SparkSession, base_dir: str, day: dt.datetime = dt.datetime(2026, 1, 20, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """The older flat export's participants, written as a table, against the change log as it stood on the export's ``day``."""
+    x = _layers(spark, base_dir)
+    export = snapshot.snapshot_as_user_documents(snapshot.read_snapshot(spark, x.path("session_export")), newest=True)
+    old = sinks.write_table(spark, curate.participants(export), "snapshot_participants")
+    return history.snapshot_reconciliation(old, curate.participants(changelog.latest_state(x.user_log.where(F.col("timestamp") < F.lit(day)), "users")))
+
+
+def eligibility_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eligibility and journeys of every participant by the protocol version in force at the screening."""
+    x = _layers(spark, base_dir)
+    return eligibility.eligibility_allocation(x.participants, x.scores, spark.read.parquet(x.path("eligibility_rules")))
+
+
+IDENTITY_SECRET, IDENTITY_DIR = "cohortlens.identity.secret", "cohortlens.identity.dir"
+
+
+def identity_vault(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write who participants are and what they did as two tables that share only a keyed surrogate; return the first.
+
+    The session settings ``cohortlens.identity.secret`` and ``.dir`` give the secret
+    and the restricted folder. Without a secret, one is made and kept in that folder.
+    """
+    vault = spark.conf.get(IDENTITY_DIR, None) or f"{output_root(spark)}/identity_vault"
+    keyed = identity.with_key(_layers(spark, base_dir).latest_users, sinks.kept_secret(spark, f"{vault}/secret", spark.conf.get(IDENTITY_SECRET, None)))
+    sinks.write_table(spark, identity.analytic(keyed), "analytic_participants")
+    return sinks.write_table(spark, identity.identities(keyed), "participant_identities", path=f"{vault}/identities-{sinks.run_id()}")
+
+
 def participant_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clinical scores and operational journey and session events in one table."""
     x = _layers(spark, base_dir)

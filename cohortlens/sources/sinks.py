@@ -9,6 +9,7 @@ old runs is left to the storage's lifecycle rules.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,3 +98,43 @@ def write_table(
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def replace_parts(spark: SparkSession, df: DataFrame, name: str, column: str, values: list) -> DataFrame:
+    """Replace the parts of table ``name`` that hold ``values`` of ``column`` by ``df``; return the whole table.
+
+    Other parts stay as earlier runs wrote them. A value without rows in ``df``
+    leaves an empty part. Each run writes a folder of its own, named by its time,
+    that also lists the values it covers; a part is read from the newest complete
+    run that covers it. So nothing is deleted, and a failed run changes nothing.
+    """
+    fs, root = _folder(spark, table_path(spark, "parts", name))
+    run = f"{root.toString()}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{run_id()}"
+    for value in values:
+        fs.mkdirs(_folder(spark, f"{run}/covers/part={value}")[1])
+    rows = df.where(F.col(column).isin(values)).withColumn("part", F.col(column).cast("string"))
+    rows.write.mode("errorifexists").partitionBy("part").parquet(f"{run}/data")
+    current: dict[str, str | None] = {}
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName(), reverse=True):
+        if fs.exists(_folder(spark, f"{status.getPath().toString()}/data/_SUCCESS")[1]):
+            for part in fs.listStatus(_folder(spark, f"{status.getPath().toString()}/covers")[1]):
+                data = _folder(spark, f"{status.getPath().toString()}/data/{part.getPath().getName()}")[1]
+                current.setdefault(part.getPath().getName(), data.toString() if fs.exists(data) else None)
+    paths = [p for p in current.values() if p]
+    return spark.read.schema(df.schema).parquet(*paths) if paths else spark.createDataFrame([], df.schema)
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system of a path, and the path as its own type."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def kept_secret(spark: SparkSession, path: str, given: str | None = None) -> DataFrame:
+    """One row with the column ``secret``: the given one, else the one kept at ``path``, made at first use."""
+    if given:
+        return spark.createDataFrame([(given,)], "secret string")
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        spark.createDataFrame([(secrets.token_hex(32),)], "secret string").coalesce(1).write.parquet(path)
+    return spark.read.schema("secret string").parquet(path)

@@ -46,9 +46,13 @@ def snapshot_users(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("user_id", "json_data_user").distinct()
 
 
-def snapshot_as_user_documents(snapshot: DataFrame) -> DataFrame:
-    """The snapshot's users in the latest-state shape, ready for the curation jobs."""
-    u = snapshot_users(snapshot)
+def snapshot_as_user_documents(snapshot: DataFrame, newest: bool = False) -> DataFrame:
+    """The snapshot's users in the latest-state shape, ready for the curation jobs.
+
+    A user may come with several documents. With ``newest``, only the greatest in
+    code-point order is kept, NULL being the least.
+    """
+    u = snapshot.groupBy("user_id").agg(F.max("json_data_user").alias("json_data_user")) if newest else snapshot_users(snapshot)
     return u.select(
         F.concat(F.lit("snapshot/documents/users/"), F.col("user_id")).alias("document_name"),
         F.col("user_id").alias("document_id"),

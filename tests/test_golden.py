@@ -81,7 +81,7 @@ def test_cohort_and_domains(x):
 
 
 def test_headline_kpis(x):
-    k = reports.headline_kpis(x.adherent_users, x.adherent_rows).first()
+    k = reports.headline_kpis(x.adherent_progress).first()
     assert k["participants"] == 4
     assert k["phq_mean"] == pytest.approx(32 / 3)
     assert k["gad_mean"] == pytest.approx(19 / 3)
@@ -89,7 +89,7 @@ def test_headline_kpis(x):
 
 
 def test_completion_and_session_summary(x):
-    c = {r["ubs_name"]: r["completion_pct"] for r in reports.completion_by_unit(x.adherent_rows).collect()}
+    c = {r["ubs_name"]: r["completion_pct"] for r in reports.completion_by_unit(x.adherent_progress).collect()}
     assert c == {"CENTRO": pytest.approx(60.0), "NORTE": 0.0}
     s = {r["ubs_name"]: r["completion_pct"] for r in reports.session_summary(x.adherent_rows).collect()}
     assert s == {"CENTRO": 150.0, "NORTE": None}

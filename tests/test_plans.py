@@ -31,8 +31,8 @@ def frames(x):
         "unit_monitoring_mart": marts.unit_monitoring_mart(r, x.units, x.sessions, x.as_of),
         "project_management_mart": marts.project_management_mart(r, x.units, x.sessions, x.as_of),
         "metric_export_mart": marts.metric_export_mart(r, x.units, x.sessions, x.as_of),
-        "unit_summary": reports.unit_summary(x.adherent_users, x.adherent_rows),
-        "headline_kpis": reports.headline_kpis(x.adherent_users, x.adherent_rows),
+        "unit_summary": reports.unit_summary(x.adherent_progress),
+        "headline_kpis": reports.headline_kpis(x.adherent_progress),
         "severity_by_unit": reports.severity_by_unit(x.adherent_users),
         "age_distribution": reports.age_distribution(
             cohort.with_demographics(x.adherent_users, cohort.birth_dates(x.latest_users), x.as_of)
