@@ -41,11 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier; a document of which nothing is left goes."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = repeated_passages.remove_repeats(docs.withColumn("length", F.col("n_chars")), carried=(*others, "length"), layout=True)
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("carried.length"))
+    # The other columns travel as one, so that their names cannot clash with those of the operator.
+    row = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("row")
+    cut = repeated_passages.remove_repeats(docs.select("doc_id", "text", row), carried=("row",), layout=True)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("carried.row.n_chars"))
     columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
-    return cut.where("n_removed = 0 or n_removed < n_words").select(*(columns.get(c, F.col(f"carried.{c}")).cast(t).alias(c) for c, t in docs.dtypes))
+    return cut.where("n_removed = 0 or n_removed < n_words").select(*(columns.get(c, F.col(f"carried.row.{c}")).cast(t).alias(c) for c, t in docs.dtypes))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,12 +56,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often it takes each; one without an id goes by its text."""
+    """The documents that the mix takes, with ``copies``, how often it takes each; one without an id goes by its text.
+
+    A column of that name that the documents already have is replaced.
+    """
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     mix = mixing.mixed(docs.select(key.alias("doc_id"), "text", "source"))
     taken = mix.where("copies > 0").select(F.col("doc_id").alias("key"), "source_key", "size", "copies").distinct()
-    own = (key == F.col("key")) & F.col("source").eqNullSafe(F.col("source_key")) & (n_words(F.col("text")) == F.col("size"))
-    return docs.join(taken, own).select(*docs.columns, "copies")
+    rows = docs.select(key.alias("own_key"), F.struct(*docs.columns).alias("row"))
+    own = (F.col("own_key") == F.col("key")) & F.col("row.source").eqNullSafe(F.col("source_key")) & (n_words(F.col("row.text")) == F.col("size"))
+    return rows.join(taken, own).select(*(f"row.{c}" for c in docs.columns if c != "copies"), "copies")
 
 
 STAGES = [
