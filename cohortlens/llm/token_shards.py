@@ -25,8 +25,8 @@ from cohortlens.llm.wavelet import Plane, WaveletMatrix, planes_of
 # A shard is closed once it holds so many tokens; a document is never divided.
 SHARD_TOKENS = 1 << 21
 END = 0
-# Characters that the encoder's memory of known pieces may hold.
-KNOWN_CHARS = 30_000_000
+# Characters of the pieces that an encoder remembers. Frequent ones come early, so the first to come are kept.
+KNOWN_CHARS = 8_000_000
 SHARD = "doc_ids array<long>, doc_tokens array<long>, planes array<struct<zeros:long,bits:binary,ranks:binary>>"
 _SHARD = pa.schema([("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
                     ("planes", pa.list_(pa.struct([("zeros", pa.int64()), ("bits", pa.binary()), ("ranks", pa.binary())])))])
@@ -63,17 +63,20 @@ class Encoder:
         return parts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.chars > KNOWN_CHARS:
-            self.known, self.chars = {}, 0
         pieces = [self._pieces(text) for text in texts]
         new = list(set().union(*pieces) - self.known.keys())
         for k in range(0, len(new), 4096):
             some = new[k:k + 4096]
             whole = [p[0] if isinstance(p, tuple) else " " + p for p in some]
-            self.chars += sum(map(len, whole))
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
                 self.known[piece] = array("I", found.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
+        if self.chars > KNOWN_CHARS:
+            for piece in new:
+                del self.known[piece]
+        else:
+            self.chars += sum(len(p[0] if isinstance(p, tuple) else p) for p in new)
+        return ids
 
 
 @functools.lru_cache(1)

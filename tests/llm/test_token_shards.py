@@ -33,13 +33,16 @@ def made_up_texts():
     return ["".join(rnd.choices(bits, k=rnd.randint(0, 30))) for _ in range(3000)]
 
 
-def test_pieces_encode_like_whole_texts():
+@pytest.mark.parametrize("known", [0, 500, 10 ** 6])
+def test_pieces_encode_like_whole_texts(monkeypatch, known):
+    monkeypatch.setattr(token_shards, "KNOWN_CHARS", known)
     plain = Tokenizer.from_file(MODEL)
     plain.encode_special_tokens = True
     with open(MODEL, "rb") as file:
         encoder = token_shards.Encoder(file.read())
     texts = made_up_texts()
-    assert [e.tolist() for e in encoder.encode(texts)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    got = [e.tolist() for k in range(0, len(texts), 100) for e in encoder.encode(texts[k:k + 100])]
+    assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_shards_give_every_token_back(spark, scratch_dir, monkeypatch):
