@@ -48,3 +48,14 @@ def test_the_mix_keeps_rows_without_an_id(spark):
     targets = {r.source_key: r.target for r in mixing.mixed(docs).select("source_key", "target").distinct().collect()}
     for source, target in targets.items():
         assert abs(sum(len(r.text.split()) * r.copies for r in got if r.source == source) - target) <= 40
+
+
+def test_further_columns_with_clashing_names_travel_along(spark):
+    # Made-up texts; the further columns are named like those that the operators make.
+    names = ["length", "size", "copies", "row", "part", "key", "n_words", "component_id", "kept", "carried"]
+    rows = [(k, " ".join(f"w{k}x{i}" for i in range(30)), "s", 7, *[f"{n}{k}" for n in names]) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages):
+        assert sorted(stage(spark, docs, "").collect()) == sorted(docs.collect())
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {(r.doc_id, r.size, r.row) for r in mixed} <= {(k, f"size{k}", f"row{k}") for k in range(40)} and all(r.copies in (1, 2, 3) for r in mixed)
