@@ -4,18 +4,20 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
 of at least a threshold. Candidates come from hash tables whose keys join one
 band of a first collection of minhashes with one band of a second: 2 x 16 bands
 of three minhashes give 256 tables of six, for 96 minhashes a text instead of
-1,536 (224 more only refine the comparison below). A pair at exactly 0.75 is missed by all tables with a probability of
+1,536 (the others only refine the comparison below). A pair at exactly 0.75 is missed by all tables with a probability of
 about 0.0003, one at 0.8 with 0.00002. Every link is confirmed on full sets.
 
 Equal sets are one class from the start. Each class is then compared with the
-smallest candidate of its tables. What that leaves apart within a table is
-compared by minhash, and verified where the estimate is high enough. So a group
-of thousands of copies costs about one comparison a copy, and texts that merely
-share a common passage are told apart without emitting their pairs.
+smallest candidate of its tables, and what that leaves apart with a further
+candidate a turn, as long as this links many of them. So a group of thousands of
+copies costs a few comparisons a copy. Only then are the pairs left within a table
+compared by all minhashes, and verified where the estimate is high enough, so texts that merely share a common passage are told
+apart without emitting their pairs.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +38,8 @@ GROUP = 512
 # Table entries with more texts than this are keyed by a further band.
 TABLE_ENTRY = 2000
 # Minhashes by which pairs are compared before their texts are; the first 2 x BANDS x BAND_ROWS also make the bands.
-HASHES = 320
+# Half a byte is kept of each. Twice as many halves tell pairs apart better than whole bytes do.
+HASHES = 640
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -62,48 +65,54 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
         yield np.zeros(0, np.uint64)
 
 
+# A further turn of single comparisons is worth its cost while it links at least this share of the texts.
+WORTHWHILE = 0.1
+
+
 def _sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each non-empty set, 2 x BANDS band keys over BAND_ROWS minhashes each, and a byte of every minhash."""
+    """For each non-empty set, 2 x BANDS band keys over BAND_ROWS minhashes each, and half a byte of every minhash."""
     values = np.concatenate(sets)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
     seeds = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
     keys = np.zeros((len(sets), 2 * BANDS), np.uint64)
-    marks = np.zeros((len(sets), HASHES), np.uint8)
+    marks = np.zeros((len(sets), HASHES // 2), np.uint8)
     for k, seed in enumerate(seeds):
         low = np.minimum.reduceat((values ^ seed) * (seed | np.uint64(1)), starts)
         if k < 2 * BANDS * BAND_ROWS:
             keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + low)
-        marks[:, k] = mix(low) >> np.uint64(56)
+        marks[:, k // 2] |= (mix(low) >> np.uint64(60)).astype(np.uint8) << (4 * (k % 2))
     return keys, marks
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles, two sums that identify the shingle set, its band keys, and both kinds of hash in short."""
 
-    def packed(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        full = [len(s) > 0 for s in sets]
-        keys, marks = np.zeros((len(sets), 2 * BANDS), np.int64), np.zeros((len(sets), HASHES), np.uint8)
-        if any(full):
-            some, marks[full] = _sketch([s for s in sets if len(s)])
-            keys[full] = some.view(np.int64)
-        sums = [np.array([np.sum(f(s), dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (np.asarray, mix)]
-        return pa.RecordBatch.from_arrays([
-            ids, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
-            pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * 2 * BANDS, keys.ravel()),
-            pa.array([m.tobytes() + k.astype(np.uint32).tobytes() for m, k in zip(marks, keys)], pa.binary()),
-        ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "marks"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+        """About 200,000 shingles at a time."""
         for batch in batches:
             held, size, first = [], 0, 0
             for s in shingle_sets(batch.column(1)):
                 held.append(s)
                 size += len(s)
                 if size > 200_000:
-                    yield packed(batch.column(0)[first: first + len(held)], held)
+                    yield batch.column(0)[first: first + len(held)], held
                     held, size, first = [], 0, first + len(held)
             if held:
-                yield packed(batch.column(0)[first:], held)
+                yield batch.column(0)[first:], held
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in groups(batches):
+            full = [len(s) > 0 for s in sets]
+            keys, marks = np.zeros((len(sets), 2 * BANDS), np.int64), np.zeros((len(sets), HASHES // 2), np.uint8)
+            if any(full):
+                some, marks[full] = _sketch([s for s in sets if len(s)])
+                keys[full] = some.view(np.int64)
+            sums = [np.array([np.sum(f(s), dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (np.asarray, mix)]
+            yield pa.RecordBatch.from_arrays([
+                ids, pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
+                pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * 2 * BANDS, keys.ravel()),
+                pa.array([m.tobytes() + k.astype(np.uint32).tobytes() for m, k in zip(marks, keys)], pa.binary()),
+            ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "marks"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks binary")
@@ -150,16 +159,65 @@ def _undecided(slots: DataFrame, alive: DataFrame, found: DataFrame) -> DataFram
     return done.unionByName(rows.where(F.col("texts") > TABLE_ENTRY).drop("texts"))
 
 
-def _likely(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct (a, b) of two components in one table entry whose minhashes agree often enough.
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of minhashes agree with those of ``b`` often enough for the threshold.
 
     The bound lies 3.7 standard deviations below the agreement of a pair at the
-    threshold. Only pairs above it leave the task, and of the many entries that a
-    pair may share, only the one of its first common bands reports it.
+    threshold, one in 16 of the other minhashes agreeing by chance.
     """
-    share = percent / 100
-    least = int(HASHES * share - 3.7 * (HASHES * share * (1 - share)) ** 0.5)
+    share = percent / 100 + (1 - percent / 100) / 16
+    apart = a ^ b
+    same = np.count_nonzero(apart & 15 == 0, axis=1) + np.count_nonzero(apart >> 4 == 0, axis=1)
+    return same >= int(HASHES * share - 3.7 * (HASHES * share * (1 - share)) ** 0.5)
+
 
+def _promising(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` that agree in enough minhashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1)[:, : HASHES // 2] for k in (2, 3))
+                yield batch.select([0, 1]).filter(pa.array(_alike(one, two, percent)))
+
+    one, two = (marks.select(F.col("doc_id").alias(k), F.col("marks").alias(f"marks_{k}")) for k in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "marks_a", "marks_b").mapInArrow(run, "a long, b long").distinct()
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The entries of ``rows`` that hold more than one component."""
+    entries = rows.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return rows.join(entries.where("low <> high").select("slot"), "slot").checkpoint()
+
+
+def _further(docs: DataFrame, rows: DataFrame, marks: DataFrame, percent: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Compare each text of undecided entries with one text of another component, turn by turn.
+
+    Each entry has one centre a turn, chosen by hash, so mostly from its largest
+    component. Returns the entries still undecided, and the links found. Those of the
+    last turn, which were few, are not yet taken out of the entries.
+    """
+    links: list[DataFrame] = []
+    while True:
+        turn = F.lit(len(links))
+        centres = rows.groupBy("slot").agg(F.min(F.struct(F.xxhash64("doc_id", turn).alias("hash"), "doc_id", "component")).alias("centre"))
+        apart = rows.join(centres, "slot").where("component <> centre.component")
+        pairs = apart.groupBy(F.col("doc_id").alias("b")).agg(F.min("centre").alias("centre")).select(F.col("centre.doc_id").alias("a"), "b").checkpoint()
+        links.append(_verified(docs, _promising(pairs, marks, percent).checkpoint(), percent).checkpoint())
+        if links[-1].count() <= WORTHWHILE * pairs.count():
+            return rows, links
+        own = rows.select("doc_id", "component").distinct()
+        edges = links[-1].join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        merged = components(edges).select(F.col("id").alias("component"), F.col("component").alias("now"))
+        rows = _mixed(rows.join(merged, "component", "left").select("slot", "used", "doc_id", F.coalesce("now", "component").alias("component")))
+
+
+def _likely(rows: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) of two components in one table entry whose minhashes agree often enough.
+
+    Only pairs above it leave the task, and of the many entries that a
+    pair may share, only the one of its first common bands reports it.
+    """
     def reports(used: list[int], same: np.ndarray) -> np.ndarray:
         """Whether the entry of the bands ``used`` is the one to report pairs that agree in the bands ``same``."""
         same = same.copy()
@@ -171,17 +229,17 @@ def _likely(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
     def compare(used: list[int], part: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
         """part: columns doc_id, component and n_shingles of one entry."""
-        bands = np.ascontiguousarray(marks[:, HASHES:]).view(np.uint32)
+        bands = np.ascontiguousarray(marks[:, HASHES // 2:]).view(np.uint32)
         for k in range(len(part) - 1):
             rest = part[k + 1:]
             at = np.flatnonzero((rest[:, 1] != part[k, 1]) & (100 * np.minimum(rest[:, 2], part[k, 2]) >= percent * np.maximum(rest[:, 2], part[k, 2])))
             if len(at):
-                at = at[np.count_nonzero(marks[k + 1:, :HASHES][at] == marks[k, :HASHES], axis=1) >= least]
+                at = at[_alike(marks[k + 1:, : HASHES // 2][at], marks[k, : HASHES // 2], percent)]
                 at = at[reports(used, bands[k + 1:][at] == bands[k])]
                 yield np.column_stack([np.full(len(at), part[k, 0]), rest[at, 0]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = HASHES + 8 * BANDS
+        width = HASHES // 2 + 8 * BANDS
         slots, used, part, marks = np.zeros(0, np.int64), [], np.zeros((0, 3), np.int64), np.zeros((0, width), np.uint8)
 
         def out(upto: int) -> pa.RecordBatch:
@@ -206,7 +264,7 @@ def _likely(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         if len(slots):
             yield out(len(slots))
 
-    return rows.join(classes.select("doc_id", "n_shingles", "marks"), "doc_id").select(
+    return rows.join(marks, "doc_id").select(
         "slot", "doc_id", "component", "n_shingles", "marks", F.col("used").cast("array<int>")).repartition("slot").sortWithinPartitions("slot").mapInArrow(
         run, "a long, b long").distinct()
 
@@ -253,18 +311,20 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     prepare(docs.sparkSession)
     signed = signatures(docs).checkpoint()
-    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks")).checkpoint()
-    slots, alive = _tables(classes)
+    sets = ["set_a", "set_b", "n_shingles"]
+    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*sets).agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    slots, alive = _tables(signed.select("doc_id", *sets, "bands").join(classes, ["doc_id", *sets], "left_semi").dropDuplicates(["doc_id", *sets]))
     slots = slots.checkpoint()
     lowest = slots.groupBy("slot").agg(F.min("doc_id").alias("a"))
     stars = slots.join(lowest, "slot").groupBy("doc_id").agg(F.min("a").alias("a")).where("a <> doc_id")
     links = _verified(docs, stars.select("a", F.col("doc_id").alias("b")).checkpoint(), percent).checkpoint()
     rows = _undecided(slots, alive, components(links))
-    more = _verified(docs, _likely(rows, classes, percent).checkpoint(), percent).checkpoint()
-    found = components(links.unionByName(more))
+    marks = signed.where("n_shingles > 0").join(rows.select("doc_id").distinct(), "doc_id").select("doc_id", "n_shingles", "marks").checkpoint()
+    rows, further = _further(docs, rows, marks, percent)
+    last = _verified(docs, _likely(rows, marks, percent).checkpoint(), percent).checkpoint()
+    found = components(functools.reduce(DataFrame.unionByName, [links, *further, last]))
     labels = classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     own = F.coalesce("component", "doc_id")
-    return signed.join(labels, ["set_a", "set_b", "n_shingles"], "left").select(
+    return signed.join(labels, sets, "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))

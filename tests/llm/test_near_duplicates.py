@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from cohortlens.llm import near_duplicates as nd
 
 SCHEMA = "doc_id long, text string, kept string, component_id int"
@@ -57,6 +59,33 @@ def test_divided_table_entries_lose_nothing(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute(rows)
 
 
+def test_thousands_of_near_copies(spark):
+    """One text with 3,000 variants: half link to it, the others only to some variants or to none."""
+    rnd = random.Random(9)
+    base = ["".join(rnd.choices("abcdefghij", k=4)) for _ in range(120)]
+    rows = []
+    for k in range(3000):
+        words = list(base)
+        for at in rnd.sample(range(0, 120, 5), rnd.choice([1, 2, 3, 4, 5])):
+            words[at] = f"w{rnd.randrange(40)}"
+        rows.append((k, " ".join(words), "x", 1))
+    got = nd.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    sets = [shingles(r[1]) for r in rows]
+    ids = {s: i for i, s in enumerate(set().union(*sets))}
+    grid = np.zeros((len(rows), len(ids)), np.float32)
+    for k, own in enumerate(sets):
+        grid[k, [ids[s] for s in own]] = 1
+    both, size = grid @ grid.T, grid.sum(axis=1)
+    near = 100 * both >= 75 * (size[:, None] + size - both)
+    label = np.arange(len(rows))
+    while True:
+        lower = np.where(near, label, len(rows)).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    assert [r.component_id for r in sorted(got)] == label.tolist() and 1 < len(set(label.tolist())) < 2900
+
+
 def test_missing_and_repeated_ids(spark):
     rows = [(None, "a b c d e f", None, None), (4, "a b c d e f", None, None), (4, "a b c d e f", None, None), (7, "A b c d e f", None, None)]
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in nd.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
