@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.storage import prepare
+from cohortlens.llm.storage import prepare, release
 from cohortlens.llm.texthash import mix, windows, word_hashes
 
 SHINGLE = 5
@@ -309,19 +309,29 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     on their own. Rows that share an id count as linked. A row without an id is
     kept. Other columns are ignored.
     """
-    prepare(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare(spark)
     signed = signatures(docs).checkpoint()
     sets = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*sets).agg(F.min("doc_id").alias("doc_id")).checkpoint()
     slots, alive = _tables(signed.select("doc_id", *sets, "bands").join(classes, ["doc_id", *sets], "left_semi").dropDuplicates(["doc_id", *sets]))
     slots = slots.checkpoint()
+    release(spark)
     lowest = slots.groupBy("slot").agg(F.min("doc_id").alias("a"))
     stars = slots.join(lowest, "slot").groupBy("doc_id").agg(F.min("a").alias("a")).where("a <> doc_id")
     links = _verified(docs, stars.select("a", F.col("doc_id").alias("b")).checkpoint(), percent).checkpoint()
+    del lowest, stars
+    release(spark)
     rows = _undecided(slots, alive, components(links))
+    del slots, alive
+    release(spark)
     marks = signed.where("n_shingles > 0").join(rows.select("doc_id").distinct(), "doc_id").select("doc_id", "n_shingles", "marks").checkpoint()
     rows, further = _further(docs, rows, marks, percent)
-    last = _verified(docs, _likely(rows, marks, percent).checkpoint(), percent).checkpoint()
+    release(spark)
+    likely = _likely(rows, marks, percent).checkpoint()
+    del rows, marks
+    release(spark)
+    last = _verified(docs, likely, percent).checkpoint()
     found = components(functools.reduce(DataFrame.unionByName, [links, *further, last]))
     labels = classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component"))

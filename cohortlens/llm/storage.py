@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 
 from pyspark.sql import SparkSession
@@ -21,3 +22,14 @@ def prepare(spark: SparkSession) -> None:
     env = spark.sparkContext.environment
     if root not in env.get("PYTHONPATH", "").split(os.pathsep):
         env["PYTHONPATH"] = os.pathsep.join(filter(None, [env.get("PYTHONPATH"), root]))
+
+
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle and checkpoint files that no table in use needs any more.
+
+    Spark does so when the driver's JVM collects garbage, which may be long after a
+    step has ended. An operator of many steps asks for it, so that its disk use
+    follows its largest step and not their sum.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
