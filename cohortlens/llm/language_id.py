@@ -36,14 +36,18 @@ def _letters() -> np.ndarray:
 def frequent_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(n-grams, counts) of a whole lower-cased text, for n from 1 to GRAMS; words are set off by one mark."""
     grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    before = np.zeros(1, np.uint64)
     for at in range(0, len(text), _PIECE):
-        # The next piece starts with the last letters of this one, which only joint n-grams count.
         codes = np.frombuffer(text[at: at + _PIECE].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = np.concatenate([[0], _letters()[codes], [0]]).astype(np.uint64)
+        # Each piece starts with the last letters of the one before, and counts only n-grams that end in its own part.
+        codes = np.concatenate([before, _letters()[codes], [0] * (at + _PIECE >= len(text))]).astype(np.uint64)
         codes = codes[(codes > 0) | np.concatenate([[True], codes[:-1] > 0])]
-        found = [codes[codes > 0]]
+        own = codes[len(before):]
+        joint, found = codes, [own[own > 0]]
         for n in range(1, GRAMS):
-            found.append((found[-1] if n > 1 else codes)[:len(codes) - n] << np.uint64(21) | codes[n:])
+            joint = joint[:len(codes) - n] << np.uint64(21) | codes[n:]
+            found.append(joint[max(0, len(before) - n):])
+        before = codes[1 - GRAMS:]
         new, size = np.unique(np.concatenate(found), return_counts=True)
         if len(grams):
             grams, back = np.unique(np.concatenate([grams, new]), return_inverse=True)

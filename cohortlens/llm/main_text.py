@@ -7,6 +7,7 @@ otherwise ambiguous block the label of its nearest decided neighbours.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from cohortlens.llm.storage import prepare
 BLOCK_TAGS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text is never shown as part of a page.
 SILENT_TAGS = set("head iframe math noembed noframes noscript object script select style svg template textarea title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
@@ -34,6 +36,11 @@ FRAME_WORDS = set(
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 # Comments may be longer than what they are about.
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+# Ends of a class name that say which part of a frame an element is, as in ad-slot or nav-links.
+PART_WORDS = set(
+    "area author bar block body bottom box button buttons center container content copy desktop dialog feed form grid group header heading "
+    "icons inner item items label left link links list main meta mobile modal outer overlay page panel placeholder posts primary region right "
+    "row secondary section signup slot stories text thread title top unit widget wrap wrapper zone".split())
 # Before a word in a class name, these tell of the page, as in has-sidebar or no-comments, not of the element.
 STATE_WORDS = {"has", "no", "with", "without"}
 # Frequent function words of English, German, French and Spanish.
@@ -44,6 +51,8 @@ STOP_WORDS = set(
     "al como con del el los las lo más no para pero por su una y".split())
 
 MOST_LINKED = 0.5
+# So many linked blocks in a row are a menu, even inside an article; fewer may be its sources.
+MENU_LINKS = 3
 LONG_WORDS = 20
 LEAST_STOP_WORDS = 0.25
 # A frame with so much of the text beside comments and menus is a wrapper around the page.
@@ -55,10 +64,14 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3
 _LATIN = re.compile("[a-z]")
 
 
-def _name_words(name: str) -> list[str]:
-    """The words of a class name, unless it tells of the page."""
-    words = re.split(r"[^a-z]+", name)
-    return [] if words[0] in STATE_WORDS else words
+def _named(name: str) -> str:
+    """What a class name calls its element, so that a cookie-notice is a notice and a notice-period a period; empty if it tells of the page."""
+    words = [w for w in re.split(r"[^a-z]+", name) if len(w) > 1]
+    if not words or words[0] in STATE_WORDS:
+        return ""
+    while len(words) > 1 and words[-1] in PART_WORDS:
+        words.pop()
+    return words[-1]
 
 
 class _Blocks(HTMLParser):
@@ -84,7 +97,9 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked / len(text), self.frames, self.articles))
+            # An article's headline is no menu where it links to the article itself.
+            headline = self.articles and self.open[-1][0] in HEADINGS
+            self.blocks.append((text, 0 if headline else self.linked / len(text), self.frames, self.articles))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,7 +118,7 @@ class _Blocks(HTMLParser):
             self.links = 0
             marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             article = tag in ("article", "main") or "main" in marks.split()
-            words = {w for name in marks.split() for w in _name_words(name)}
+            words = set(map(_named, marks.split()))
             tagged = tag in FRAME_TAGS and not (tag == "header" and self.articles)
             if tag not in VOID_TAGS and tag not in ("body", "html"):
                 self.open.append((tag, self.frames, self.articles))
@@ -182,9 +197,10 @@ def main_text(html: str | None) -> str:
     # Where the stop words are not those of the page's language, length and links decide.
     known = any(long and not links and stops >= LEAST_STOP_WORDS for links, long, stops in seen)
     labels: list[bool | None] = []
-    for (text, _), (links, long, stops) in zip(blocks, seen):
+    in_row = [n for links, row in itertools.groupby(seen, lambda x: x[0]) for n in [len(list(row))] for _ in range(n)]
+    for (text, _), (links, long, stops), n in zip(blocks, seen, in_row):
         if links:
-            labels.append(False)
+            labels.append(None if marked and n < MENU_LINKS else False)
         elif long and (stops >= LEAST_STOP_WORDS or not marked and (not known or 4 * len(_LATIN.findall(text.lower())) < len(text))):
             labels.append(True)
         else:

@@ -1,11 +1,15 @@
 """Text quality by positive-unlabelled learning.
 
-Trusted good texts and the whole unlabelled corpus teach a linear model; no bad
-examples are needed. With a class prior p it minimises the unbiased risk
+Trusted good texts and the whole unlabelled corpus teach a linear model; labels
+of bad texts are never read. With a class prior p it minimises the unbiased risk
 p E_good[loss(+)] + E_all[loss(-)] - p E_good[loss(-)]. The last two terms
 estimate the risk on bad texts, which cannot be negative: a step that would
 make it so is shortened. For the logistic loss the risk is convex, and each
 Newton step is one pass over a small table of features.
+
+The prior is estimated from the same two sets. Among the texts that score best
+under a first model, nearly all are good; there, the share of all texts is to the
+share of trusted texts as the good texts are to all.
 """
 
 from __future__ import annotations
@@ -22,6 +26,10 @@ from cohortlens.llm.texthash import buffers, pieces, ranges_hash, word_spans
 
 STEPS = 12
 RIDGE = 1e-3
+# The first model's prior. Any value ranks texts alike while the true one is not far below it.
+FIRST_PRIOR = 0.5
+# A corpus without any bad text would need no model.
+MOST_PRIOR = 0.95
 # Kinds of bytes whose share of a text is a feature.
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b"!?", b".,;:", b"|/\\_", b"#$%&*+=<>@^~", b"()[]{}\"'`-", b"\n"]
 FEATURES = len(KINDS) + 7
@@ -120,12 +128,36 @@ def fit(rows: DataFrame, prior: float) -> tuple[np.ndarray, float]:
     return weights[:-1] / scale, float(weights[-1] - (weights[:-1] * mean / scale).sum())
 
 
+def _score(weights: np.ndarray, bias: float) -> Column:
+    """The linear score of a row's features ``x``."""
+    total = F.lit(bias)
+    for k, w in enumerate(weights):
+        total += F.col("x")[k] * float(w)
+    return total
+
+
+def class_prior(rows: DataFrame, score: Column) -> float:
+    """Share of good texts among all ``rows`` (x, good), from those above the most telling bound of ``score``.
+
+    Each bound gives an upper estimate: the share of all texts above it, over that
+    of the trusted ones. The least one counts, with a margin of one standard error
+    for either set, so that a small sample costs no good texts.
+    """
+    step = F.floor(20 * F.greatest(F.lit(-50.0), F.least(F.lit(50.0), score)))  # 2,001 steps at most
+    steps = sorted(rows.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect(), reverse=True)
+    n, good = (np.cumsum([r[k] for r in steps]).astype(float) for k in ("n", "good"))
+    if not len(n) or not good[-1]:
+        return FIRST_PRIOR
+    n, good, margin = n[good > 0] / n[-1], good[good > 0] / good[-1], sum(0.5 / np.sqrt(x[-1]) for x in (n, good))
+    return float(min(MOST_PRIOR, np.min((n + margin) / good)))
+
+
 def scored(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     """Quality of every row of ``docs`` (doc_id, text): doc_id and score, 0 to 1, higher for better.
 
     ``labels`` (doc_id, quality) is read only for documents where ``training``, a
-    condition on doc_id, holds: those with 1 are the trusted texts, and the share
-    of 1 estimates the class prior. Without such labels all scores are equal.
+    condition on doc_id, holds, and only where it is 1: those are the trusted
+    texts. Without any, all scores are equal.
     Null texts count as empty. Rows may repeat; other columns are ignored.
     """
     prepare(docs.sparkSession)
@@ -136,12 +168,7 @@ def scored(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * FEATURES, x.ravel())], names=["doc_id", "x"])
 
     made = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, x array<double>").checkpoint()
-    known = labels.where(training & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    prior = known.agg(F.avg("quality")).first()[0]
-    trusted = known.where("quality = 1").select("doc_id", F.lit(1.0).alias("good"))
+    trusted = labels.where(training & (F.col("quality") == 1)).select("doc_id", F.lit(1.0).alias("good")).distinct()
     rows = made.join(trusted, "doc_id", "left").select("x", F.coalesce("good", F.lit(0.0)).alias("good")).checkpoint()
-    weights, bias = fit(rows, 0.5 if prior is None else prior)
-    total = F.lit(bias)
-    for k, w in enumerate(weights):
-        total += F.col("x")[k] * float(w)
-    return made.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    prior = class_prior(rows, _score(*fit(rows, FIRST_PRIOR)))
+    return made.select("doc_id", (1 / (1 + F.exp(-_score(*fit(rows, prior))))).alias("score"))

@@ -44,3 +44,12 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a b c d e f", "", 1)], DOCS)
     assert contaminated(some, spark.createDataFrame([], ITEMS)).count() == 0
     assert contaminated(some.limit(0), spark.createDataFrame([(1, "a b c d e f", "")], ITEMS)).count() == 0
+
+
+def test_items_of_one_template(spark):
+    # Made-up questions: 20 words are the same in all of them, 12 are each one's own.
+    own = lambda k: " ".join(f"own{k}x{j}" for j in range(12))
+    frame = " ".join(f"frame{j}" for j in range(20))
+    items = spark.createDataFrame([(k, f"{frame} {own(k)}", "") for k in range(150)], ITEMS)
+    docs = spark.createDataFrame([(k, f"before {frame} {own(k) if k % 3 else own(k + 1000)} after", "", 1) for k in range(150)], DOCS)
+    assert sorted((r.doc_id, r.item_id) for r in contaminated(docs, items).collect()) == [(k, k) for k in range(150) if k % 3]

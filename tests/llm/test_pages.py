@@ -37,6 +37,14 @@ def test_marked_article():
     assert main_text(page) == "Head & line Onetwo three four é end."
 
 
+def test_linked_parts_of_an_article():
+    long = "the cat and the dog went to the house of the old man and it was in the end as good as that"
+    menu = "<ul><li><a href=1>Start</a><li><a href=2>More</a><li><a href=3>Log in</a></ul>"
+    page = (f"<body><article><h1><a href=/1>A headline</a></h1>{menu}<p class=notice-period>Three months.</p><p>{long}</p><ul><li>One<li><a href=/2>Two</a></ul>"
+            "<p class='share-price'>Five euros.</p><div class='ad-slot-2'>Buy</div><div class=cookie-notice>Fine</div><ul class=nav-links><li><a href=1>A</a></ul></article>")
+    assert main_text(page) == f"A headline Three months. {long} One Two Five euros."
+
+
 def test_unmarked_page_goes_by_its_blocks():
     long = "the cat and the dog went to the house of the old man and it was in the end as good as that"
     page = f"<body><ul><li><a href=1>Start</a><li><a href=2>More</a></ul><div>{long}</div><div>Short one.</div><div>{long}</div><div><a href=3>Next page</a></div>"

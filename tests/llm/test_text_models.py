@@ -31,6 +31,21 @@ def test_held_out_languages(spark):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.97 * len(rows) > 50
 
 
+def test_long_texts_are_counted_whole(monkeypatch):
+    text = "Ab  c, déf g- - hij" * 9 + " . "
+    want = [x.tolist() for x in language_id.frequent_grams(text)]
+    for size in (1, 2, 3, 7, len(text)):
+        monkeypatch.setattr(language_id, "_PIECE", size)
+        assert [x.tolist() for x in language_id.frequent_grams(text)] == want
+
+
+def test_quality_needs_no_bad_examples(spark):
+    docs, labels = tables(spark)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    rows = quality.scored(docs, labels.where("quality = 1"), ~held_out).join(labels.where("quality = 0"), "doc_id").collect()
+    assert sum(r.score < 0.7 for r in rows) >= 0.95 * len(rows) > 20
+
+
 def test_rare_languages_are_learned(spark):
     # Made-up labels: one text each of 20 languages among 2,000 of one.
     rows = [(k, "plain words", "common") for k in range(2000)] + [(2000 + k, chr(97 + k) * 9, f"rare {k}") for k in range(20)]
