@@ -7,8 +7,8 @@ word and stem features learns from these probabilities and scores all texts.
 
 Lexicons are mined, not given: insults differ by language and time. A word or
 word beginning enters one if it is frequent in toxic texts of the training labels
-and rare in clean ones. Half of the sampled texts fill the lexicons, the other
-half teaches the label model.
+and rare in clean ones. Half of the sampled texts fill the lexicons, or all where
+that half has few toxic ones; all of them teach the label model.
 """
 
 from __future__ import annotations
