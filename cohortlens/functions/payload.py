@@ -2,7 +2,8 @@
 
 Every leaf is parsed as text with one ``from_json`` per table, then typed with
 exact rules: an integer is a JSON integer or trimmed digit text, a decimal must
-be finite, and objects or arrays read where text is expected give NULL.
+be finite, and objects or arrays read where text is expected give NULL. A JSON
+string that only looks like an object or array stays text.
 Malformed JSON yields a struct of NULLs, so all its fields count as absent; a
 repeated key keeps its last value.
 """
@@ -44,26 +45,34 @@ _MAX_EPOCH = 253402300799
 # Stands after a payload while it is checked.
 _END = "end of payload"
 
+# Set before JSON strings that start like an object or array, to tell them from real ones.
+_TEXT_MARK = "\x01"
+# The opening quote of such a string. Inside a string, a quote follows a backslash.
+_LIKE_CONTAINER = r'(?<!\\)"(?=[\[{])'
+
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse(c: Column, fields: str) -> Column:
     """Parse a JSON payload into a struct whose leaves are all text; NULL unless it is exactly one JSON value."""
-    return F.from_json(F.when(is_valid_json(c), c), fields)
+    return F.from_json(F.when(is_valid_json(c), with_marks(c)), fields)
+
+
+def with_marks(c: Column) -> Column:
+    """A JSON payload whose leaves ``scalar_text`` can tell apart, even where a string looks like an object."""
+    return F.when(c.rlike(_LIKE_CONTAINER), F.regexp_replace(c, _LIKE_CONTAINER, r'"\\u0001')).otherwise(c)
 
 
 def scalar_text(c: Column) -> Column:
-    """Text of a scalar leaf; NULL when the leaf holds a JSON object or array."""
+    """Text of a scalar leaf of a marked payload; NULL when the leaf holds a JSON object or array."""
     head = F.substring(c, 1, 1)
-    is_object = (head == "{") & F.json_object_keys(c).isNotNull()
-    is_array = (head == "[") & F.json_array_length(c).isNotNull()
-    return F.when(~(is_object | is_array) | c.isNull(), c)
+    return F.when(head == _TEXT_MARK, F.substring(c, 2, 1 << 30)).when(~head.isin("{", "["), c)
 
 
 def is_object_text(c: Column) -> Column:
-    """True when the leaf holds a JSON object."""
-    return F.coalesce((F.substring(c, 1, 1) == "{") & F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the leaf of a marked payload holds a JSON object."""
+    return F.coalesce(F.substring(c, 1, 1) == "{", F.lit(False))
 
 
 def json_int(c: Column) -> Column:

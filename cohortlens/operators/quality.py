@@ -45,12 +45,10 @@ def field_coverage(latest_users: DataFrame, paths: list[str] | None = None) -> D
     unpivoted to one row per path."""
     paths = paths or FIELD_PATHS
     aggs = []
-    data = F.when(P.is_valid_json(F.col("data")), F.col("data"))
+    data = F.when(P.is_valid_json(F.col("data")), P.with_marks(F.col("data")))
     for i, path in enumerate(paths):
         v = F.get_json_object(data, "$." + path)
-        head = F.substring(v, 1, 1)
-        container = ((head == "{") & F.json_object_keys(v).isNotNull()) | ((head == "[") & F.json_array_length(v).isNotNull())
-        aggs += [F.count_if(v.isNotNull()).alias(f"p{i}"), F.count_if(v.isNotNull() & ~container).alias(f"s{i}")]
+        aggs += [F.count(v).alias(f"p{i}"), F.count(P.scalar_text(v)).alias(f"s{i}")]
     counts = latest_users.agg(*aggs)
     rows = [F.struct(F.lit(p).alias("path"), F.col(f"p{i}").alias("present"), F.col(f"s{i}").alias("scalar")) for i, p in enumerate(paths)]
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

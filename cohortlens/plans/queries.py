@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as cfg
-from ..operators import alerts, cohort, curate, eligibility, forms, history, identity, lineage, marts, quality, reports, schedule, scores, timeline
+from ..operators import alerts, cohort, curate, eligibility, forms, history, identity, lineage, marts, outcomes, privacy, quality, reports, schedule, scores, timeline
 from ..session import checkpoint_root, output_root, table_path
 from ..streaming import jobs as streams
 from ..streaming import refresh
@@ -665,6 +665,80 @@ def identity_vault(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.write_table(spark, identity.identities(keyed), "participant_identities", path=f"{vault}/identities-{sinks.run_id()}")
 
 
+def participant_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every period in which a participant's unit, risk and other attributes stayed the same, written as a table."""
+    return sinks.write_table(spark, history.participant_versions(_layers(spark, base_dir).user_log), "participant_versions")
+
+
+def same_person_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: the person it belongs to, found by shared personal identifiers, and how many accounts that person has."""
+    x = _layers(spark, base_dir)
+    checkpoint_root(spark)
+    return privacy.same_person_accounts(x.latest_users)
+
+
+def research_release(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Write and return a participant-level dataset without ids, in which ``k`` people at least share unit, city, gender and age band.
+
+    The table ``research_release_rounds`` tells how many participants each round
+    of coarsening released, and how many were withheld (no round).
+    """
+    x = _layers(spark, base_dir)
+    checkpoint_root(spark)
+    progress = reports.session_progress(x.adherent_rows).select("user_id", "total_sessions", "completed_sessions")
+    ages = _demographics(x).select("user_id", "age_band")
+    people = cohort.participant_profile(x.adherent_users).join(ages, "user_id").join(progress, "user_id").select(*privacy.RELEASE_COLUMNS).checkpoint()
+    rounds = privacy.release_rounds(people, k).checkpoint()
+    sinks.write_table(spark, rounds.groupBy("round").agg(F.sum("people").alias("participants")), "research_release_rounds")
+    release = privacy.released(people, rounds)
+    sinks.guard_columns(release)
+    return sinks.write_table(spark, release, "research_release")
+
+
+def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw tables anew without anything about users whose account was deleted, and report what went.
+
+    The new tables have the file names of the old ones, in a folder of their own,
+    which serves as input for every job. Its place is kept in the table
+    ``purged_folders``, written once all of them are complete, so a failed run
+    changes nothing. The old folder stays; removing it is up to its owner.
+    """
+    x = _layers(spark, base_dir)
+    checkpoint_root(spark)
+    ids, deletions = (df.checkpoint() for df in privacy.deleted_accounts(x.user_log))
+    by_path = r"regexp_extract(document_name, '/users/([^/]*)', 1)"
+    owners = {"user_changelog": by_path, "journey_changelog": by_path, "session_changelog": by_path, "session_schedule": by_path, "session_export": "user_id"}
+    root, tables = table_path(spark, "purged", sinks.run_id()), {}
+    for name, owner in owners.items():
+        before = spark.read.parquet(x.path(name))
+        after = privacy.without_accounts(before, F.expr(owner), ids)
+        if name == "user_changelog":
+            after = after.unionByName(privacy.tombstones(before, deletions))
+        after.write.parquet(f"{root}/{name}.parquet")
+        tables[name] = before, spark.read.parquet(f"{root}/{name}.parquet"), owner
+    report = privacy.erasure_report(tables).checkpoint()
+    sinks.write_table(spark, spark.createDataFrame([(base_dir, root)], "source string, purged string"), "purged_folders")
+    return report
+
+
+def unit_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Abandoned and completed journeys per unit against what its mix of participants would lead one to expect."""
+    x = _layers(spark, base_dir)
+    return outcomes.unit_comparison(x.participants, x.journeys, marts.journey_completion(x.journeys, x.sessions), x.scores)
+
+
+def change_by_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score changes between two measurements by the number of sessions completed in between."""
+    x = _layers(spark, base_dir)
+    return outcomes.change_by_sessions(scores.score_change(x.score_log), x.session_log)
+
+
+def session_step_dropoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per journey, session number and step: how many do it and how many get no further."""
+    x = _layers(spark, base_dir)
+    return outcomes.session_step_dropoff(x.latest_sessions, x.participants)
+
+
 def participant_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clinical scores and operational journey and session events in one table."""
     x = _layers(spark, base_dir)

@@ -209,3 +209,15 @@ def test_territory_page_equals_its_reports(spark):
     assert sorted({r.item for r in some if r.report == "city_summary"}) == cities
     pick = lambda rows: {(r.item, r.measure): r.value for r in rows if r.report == "city_summary" and r.item in cities}
     assert pick(some) == pick(page)
+
+
+def test_text_that_looks_like_json_stays_text(spark):
+    b = LogBuilder()
+    b.user("a", {"group": '{"a":1}', "source": "[1]", "gender": 'say "{F}"', "organization": {"id": "[]", "city": " {x}"}})
+    b.user("b", {"group": {"a": 1}, "source": [1], "organization": {"id": [], "city": "{"}})
+    b.user("c", {"group": "", "source": "a\\", "organization": '{"id":"h1"}'})
+    x = Layers.from_latest(spark, {"users": b.frame(spark, "users")})
+    got = {r.participant_master_id: (r.participant_group, r.registration_source, r.health_unit_key, r.is_test_record) for r in x.participants.collect()}
+    assert got == {"a": ('{"a":1}', "[1]", "[]", False), "b": (None, None, "UNK_UHS", False), "c": ("", "a\\", "UNK_UHS", None)}
+    cover = {r.path: (r.present, r.scalar) for r in jobs.quality.field_coverage(x.latest_users, ["group", "source"]).collect()}
+    assert cover == {"group": (3, 2), "source": (3, 2)}
