@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.components import components
+from cohortlens.operators.components import components
 from cohortlens.llm.storage import prepare, release
 from cohortlens.llm.texthash import mix, windows, word_hashes
 
