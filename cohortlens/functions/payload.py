@@ -67,12 +67,13 @@ def with_marks(c: Column) -> Column:
 def scalar_text(c: Column) -> Column:
     """Text of a scalar leaf of a marked payload; NULL when the leaf holds a JSON object or array."""
     head = F.substring(c, 1, 1)
-    return F.when(head == _TEXT_MARK, F.substring(c, 2, 1 << 30)).when(~head.isin("{", "["), c)
+    is_array = (head == "[") & F.json_array_length(c).isNotNull()
+    return F.when(head == _TEXT_MARK, F.substring(c, 2, 1 << 30)).when(~(is_object_text(c) | is_array) | c.isNull(), c)
 
 
 def is_object_text(c: Column) -> Column:
     """True when the leaf of a marked payload holds a JSON object."""
-    return F.coalesce(F.substring(c, 1, 1) == "{", F.lit(False))
+    return F.coalesce((F.substring(c, 1, 1) == "{") & F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
 def json_int(c: Column) -> Column:
