@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as cfg
-from ..operators import alerts, cohort, curate, eligibility, forms, history, identity, lineage, marts, outcomes, privacy, quality, reports, schedule, scores, timeline
+from ..operators import abandonment, alerts, cohort, curate, eligibility, forms, history, identity, lineage, marts, outcomes, privacy, quality, reports, schedule, scores, timeline
 from ..session import checkpoint_root, output_root, table_path
 from ..streaming import jobs as streams
 from ..streaming import refresh
@@ -727,6 +727,20 @@ def unit_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return outcomes.unit_comparison(x.participants, x.journeys, marts.journey_completion(x.journeys, x.sessions), x.scores)
 
 
+def abandonment_risk(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2026, 4, 12), spans: int = 5) -> DataFrame:
+    """Per journey active at the end of ``day``: the estimated risk of being abandoned within four weeks, and whether it was.
+
+    The model is kept as the table ``abandonment_rates``, its errors as
+    ``abandonment_errors``. It learns from ``spans`` earlier four-week spans only.
+    """
+    checkpoint_root(spark)
+    rows = abandonment.active_journeys(_layers(spark, base_dir).journey_log, day, spans).checkpoint()
+    rates = sinks.write_table(spark, abandonment.abandonment_rates(rows.where(F.col("day") < F.lit(day))), "abandonment_rates")
+    scored = abandonment.with_risk(rows.where(F.col("day") == F.lit(day)), rates)
+    sinks.write_table(spark, abandonment.risk_errors(scored), "abandonment_errors")
+    return scored
+
+
 def change_by_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score changes between two measurements by the number of sessions completed in between."""
     x = _layers(spark, base_dir)

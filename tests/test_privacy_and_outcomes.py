@@ -161,3 +161,29 @@ def test_step_dropoff_equals_a_walk_through_sessions(spark):
                 row[0], row[1], row[2] = row[0] + 1, row[1] + d, row[2] + (k != 7 and not d and all(done[:n]))
     got = outcomes.session_step_dropoff(b.frame(spark, "sessions"), Layers.from_latest(spark, {"users": b.frame(spark, "users")}).participants).collect()
     assert {tuple(r)[:3]: list(r)[3:] for r in got} == want
+
+
+def test_abandonment_risk(spark, scratch_dir):
+    folder = data_dir("sf0.1")
+    got = jobs.abandonment_risk(spark, folder).collect()
+    at = lambda day: Layers.from_latest(spark, {"journeys": changelog.latest_state(Layers(spark, folder).journey_log.where(F.col("timestamp") < F.lit(day)), "journeys")}).journeys
+    status = lambda day, value: {(r.participant_master_id, r.journey_id) for r in at(day).where(F.col("journey_status") == value).collect()}
+    left = status("2026-05-11", "INACTIVE")
+    assert {(r.participant_master_id, r.journey_id): r.abandoned for r in got} == {k: k in left for k in status("2026-04-13", "ACTIVE")}
+    gone, other = ([r.risk for r in got if r.abandoned == x] for x in (True, False))
+    right = sum((a > b) + (a == b) / 2 for a in gone for b in other) / len(gone) / len(other)
+    errors = spark.table("abandonment_errors").first()
+    assert errors.ranked_right == pytest.approx(right) and right > 0.65
+    assert errors.mean_risk == pytest.approx(sum(r.risk for r in got) / len(got)) == pytest.approx(errors.share_abandoned, abs=0.03)
+    # What happens from the day on leaves the risk as it is.
+    early = Layers(spark, folder).journey_log.where(F.col("timestamp") < F.lit("2026-04-13"))
+    early.write.parquet(f"{scratch_dir}/journey_changelog.parquet")
+    again = {(r.participant_master_id, r.journey_id): r.risk for r in jobs.abandonment_risk(spark, scratch_dir).collect()}
+    assert again == {(r.participant_master_id, r.journey_id): r.risk for r in got}
+
+
+def test_abandonment_risk_without_a_past(spark, scratch_dir):
+    b = LogBuilder()
+    b.journey("a", "GAD", {"enabled": True}, ts=dt.datetime(2026, 4, 1))
+    folder = b.write(spark, f"{scratch_dir}/in")
+    assert [tuple(r) for r in jobs.abandonment_risk(spark, folder).collect()] == [("a", "GAD", 0.0, False)]
