@@ -3,20 +3,22 @@
 Many cheap voters, lexicons and patterns, each say toxic, clean or nothing. A
 generative label model estimates how accurate they are and how far they repeat
 one another, and turns their votes into a probability. A linear classifier over
-word and stem features learns from these probabilities and scores all texts.
+words, stems and patterns learns from these probabilities and scores all texts.
 
 Lexicons are mined, not given: insults differ by language and time. A word or
 word beginning enters one if it is frequent in toxic texts of the training labels
-and rare in clean ones. Half of the sampled texts fill the lexicons, or all where
-that half has few toxic ones; all of them teach the label model.
+and rare in clean ones. The sample is cut into parts, and each part is judged by
+lexicons that the others filled, so no text vouches for its own words.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ TERMS = 2_000
 # Whole words, and beginnings of so many bytes.
 STEMS = (0, 4, 5, 6)
 LEXICONS_PER_STEM = 2
+# Parts of the sample.
+PARTS = 5
+# Ways of writing that may go with abuse: outcry, capitals, and words with masked letters.
+PATTERNS = ("[!?]", r"\b[A-Z]{3,}\b", r"[A-Za-z][*#@$%&]+[A-Za-z]")
 
 # Bytes that no word holds: ASCII other than letters.
 _APART = np.arange(256) < 128
@@ -68,34 +74,47 @@ def _found(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys // len(wanted), keys % len(wanted)
 
 
+def _signs(column: pa.Array) -> np.ndarray:
+    """How often each of PATTERNS occurs in each text, per byte."""
+    size = np.maximum(1, pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    return np.column_stack([pc.fill_null(pc.count_substring_regex(column, p), 0).to_numpy(zero_copy_only=False) / size for p in PATTERNS])
+
+
 def _mined(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling terms, sorted, and whether each is a sign of toxicity strong enough for a lexicon."""
+    """The most telling terms, sorted, and which of them the lexicons for each part of the sample hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(1).to_numpy()
+            toxic, part = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             for rows, terms in _terms(batch.column(0)):
                 order = np.lexsort([terms, rows])
                 rows, terms = rows[order], terms[order]
                 new = np.concatenate([[True], (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])])[:len(rows)]
                 found, back = np.unique(terms[new], return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(back, toxic[rows[new]], len(found))), pa.array(np.bincount(back, minlength=len(found)).astype(float))], names=["term", "toxic", "n"])
-
-    counted = sample.select("text", "toxic").mapInArrow(run, "term long, toxic double, n double").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+                own = rows[new]
+                counts = [np.bincount(back, w[own], len(found)).astype(float) for k in range(PARTS) for w in (toxic * (part == k), (part == k).astype(float))]
+                yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts)], names=["term", *names])
+
+    names = [f"{c}{k}" for k in range(PARTS) for c in ("toxic", "n")]
+    counts = names + ["toxic", "n"]
+    counted = sample.select("text", "toxic", "part").mapInArrow(run, ", ".join(["term long", *(f"{c} double" for c in names)]))
+    counted = counted.select("*", *[functools.reduce(Column.__add__, [F.col(f"{c}{k}") for k in range(PARTS)]).alias(c) for c in ("toxic", "n")]).groupBy("term").agg(*[F.sum(c).alias(c) for c in counts])
     share = sample.agg(F.avg("toxic")).first()[0]
     # Texts above what chance gives, in standard deviations.
     excess = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     top = counted.where("toxic >= 3").withColumn("excess", excess).where("excess > 3").orderBy(F.col("excess").desc(), "term").limit(TERMS).collect()
     top.sort()
-    return np.array([r.term for r in top], np.int64), np.array([r.toxic >= 0.8 * r.n for r in top], bool)
+    strong = [[r.toxic - r[f"toxic{k}"] >= max(2, 0.8 * (r.n - r[f"n{k}"])) for r in top] for k in range(PARTS)]
+    return np.array([r.term for r in top], np.int64), np.array(strong, bool).reshape(PARTS, len(top))
 
 
 def _votes(x: np.ndarray, patterns: np.ndarray, terms: np.ndarray, strong: np.ndarray) -> np.ndarray:
-    """A row of votes for each text: 1 toxic, -1 clean, 0 none."""
+    """A row of votes for each text: 1 toxic, -1 clean, 0 none. ``strong`` says which terms count for each text."""
     kind = (terms & 3) * LEXICONS_PER_STEM + (terms >> 2) % LEXICONS_PER_STEM
-    hits = np.column_stack([x[:, strong & (kind == k)].sum(1) for k in range(len(STEMS) * LEXICONS_PER_STEM)])
-    every = x[:, strong].sum(1)
-    return np.column_stack([np.where(hits > 0, 1, -1), np.where(every >= 2, 1, np.where(every == 0, -1, 0)), np.where(patterns > 0.05, 1, 0)])
+    seen = (x > 0) & strong
+    hits = np.column_stack([seen[:, kind == k].sum(1) for k in range(len(STEMS) * LEXICONS_PER_STEM)])
+    every = hits.sum(1)
+    return np.column_stack([np.where(hits > 0, 1, -1), np.where(every >= 2, 1, np.where(every == 0, -1, 0)), patterns.astype(int)])
 
 
 def label_model(votes: np.ndarray, share: float, turns: int = 50) -> np.ndarray:
@@ -103,9 +122,11 @@ def label_model(votes: np.ndarray, share: float, turns: int = 50) -> np.ndarray:
 
     Expectation maximisation over how often each voter gives each vote on toxic
     and on clean texts. A voter counts less the more its errors agree with those
-    of others, so ten copies of one lexicon weigh as much as one.
+    of others, so ten copies of one lexicon weigh as much as one. It starts from
+    the ``share`` of texts with most votes for toxic.
     """
-    p = np.clip(np.where((votes == 1).any(axis=1), 0.9, share / 4), 0.01, 0.99)
+    total = votes.sum(1)
+    p = np.clip(np.where((total >= np.quantile(total, 1 - share)) & (total > total.min()), 0.9, share / 4), 0.01, 0.99)
     cases = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
     for _ in range(turns):
         rates = [(np.einsum("n,nvc->vc", q, cases) + 0.5) / (q.sum() + 1.5) for q in (p, 1 - p)]
@@ -148,12 +169,12 @@ def scored(docs: DataFrame, labels: DataFrame, training: Column, most: int = TRA
     known = labels.where(training & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
     at = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000))
     share = min(1.0, most / max(1, known.count()))
-    known = known.where(at < int(share * 1_000_000)).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
-    sample = docs.where(F.col("text").isNotNull()).join(known, "doc_id").select("text", "toxic", "half").checkpoint()
+    known = known.where(at < int(share * 1_000_000)).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int"))
+    sample = docs.where(F.col("text").isNotNull()).join(known, "doc_id").select("text", "toxic", "part").checkpoint()
     toxic_share = sample.agg(F.avg("toxic")).first()[0]
     if not toxic_share or toxic_share == 1:
         return docs.select("doc_id", F.lit(float(toxic_share or 0)).alias("score"))
-    terms, strong = _mined(sample.where("half = 0") if sample.where("half = 0 and toxic = 1").count() >= 100 else sample)
+    terms, strong = _mined(sample)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,20 +182,21 @@ def scored(docs: DataFrame, labels: DataFrame, training: Column, most: int = TRA
             if len(terms):
                 for row, term in zip(*_found(batch.column(0), terms)):
                     hits[row].append(int(term))
-            texts = [x.as_py() for x in batch.column(0)]
-            signs = [sum(map(t.count, "!?")) / max(1, len(t)) for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(hits, pa.list_(pa.int32())), pa.array(signs, pa.float64())], names=["hits", "signs"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(hits, pa.list_(pa.int32())), pa.array(list(_signs(batch.column(0))), pa.list_(pa.float64()))], names=["part", "hits", "signs"])
 
-    rows = sample.select("text").mapInArrow(describe, "hits array<int>, signs double").collect()  # about ``most`` short rows
+    rows = sample.select("text", "part").mapInArrow(describe, "part int, hits array<int>, signs array<double>").collect()  # about ``most`` short rows
     x = np.zeros((len(rows), len(terms)), np.float32)
     for k, r in enumerate(rows):
         x[k, r.hits] = 1
-    votes = _votes(x, np.array([r.signs for r in rows]), terms, strong)
-    weights = _linear(x, label_model(votes, toxic_share))
+    signs = np.array([r.signs for r in rows])
+    # A pattern speaks up where it is more frequent than in 19 of 20 texts.
+    usual = np.quantile(signs, 0.95, axis=0)
+    votes = _votes(x, signs > usual, terms, strong[[r.part for r in rows]])
+    weights = _linear(np.column_stack([x, signs > usual]), label_model(votes, toxic_share))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = np.full(batch.num_rows, weights[-1])
+            total = weights[-1] + (_signs(batch.column(1)) > usual) @ weights[len(terms):-1]
             if len(terms):
                 row, term = _found(batch.column(1), terms)
                 total += np.bincount(row, weights[term], batch.num_rows)

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +73,23 @@ def test_nothing_to_learn_from(spark):
         assert model.scored(odd, labels, F.lit(True)).count() == len(ODD)
         assert model.scored(odd.limit(0), labels, F.lit(True)).count() == 0
     assert {r.lang_pred for r in language_id.identified(odd.withColumn("lang", F.lit(None).cast("string")), F.lit(True)).collect()} == {"und"}
+
+
+def test_label_model_sees_through_repeated_and_idle_voters():
+    # Made-up votes: four good independent voters, eight copies of a poor one, and one that votes at random.
+    rng = np.random.default_rng(5)
+    truth = rng.random(4000) < 0.2
+    vote = lambda right: np.where(rng.random(4000) < right, truth, ~truth) * 2 - 1
+    poor = vote(0.65)
+    votes = np.column_stack([vote(0.9), vote(0.9), vote(0.9), vote(0.9), *[poor] * 8, (rng.random(4000) < 0.05).astype(int)])
+    found = toxicity.label_model(votes, 0.2) >= 0.5
+    assert (found == truth).mean() > 0.9 and ((votes.sum(1) > 0) == truth).mean() < 0.7
+
+
+def test_lexicons_for_a_text_are_filled_by_others(spark):
+    # Made-up texts. "grobnik" is toxic in every part of the sample, "blarf" in one part only.
+    rows = [("you grobnik", 1.0, k % toxicity.PARTS) for k in range(20)] + [("blarf", 1.0, 2)] * 6 + [("a fine day", 0.0, k % toxicity.PARTS) for k in range(200)]
+    terms, strong = toxicity._mined(spark.createDataFrame(rows, "text string, toxic double, part int"))
+    words = lambda text: np.isin(terms, np.concatenate([t for _, t in toxicity._terms(pa.array([text]))]))
+    assert strong[:, words("grobnik")].all() and words("grobnik").any()
+    assert strong[[0, 1, 3, 4]][:, words("blarf")].all() and not strong[2, words("blarf")].any() and words("blarf").any()
