@@ -31,9 +31,9 @@ def planes_of(values: np.ndarray, width: int) -> list[Plane]:
         ones = (now >> now.dtype.type(k)) & now.dtype.type(1) != 0
         packed = np.packbits(np.pad(ones, (0, -len(ones) % BLOCK)), bitorder="little")
         counts = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.uint32)
-        low = now[~ones]
+        low = now.compress(~ones)
         out.append(Plane(len(low), packed.tobytes(), (np.cumsum(counts, dtype=np.uint32) - counts).astype(np.uint32).tobytes()))
-        now = np.concatenate([low, now[ones]])
+        now = np.concatenate([low, now.compress(ones)])
     return out
 
 
@@ -105,7 +105,7 @@ class WaveletMatrix:
         for k in range(len(self.zeros) - 1, -1, -1):
             one = np.unpackbits(self.bits[k].view(np.uint8), bitorder="little", count=self.n).view(bool)
             above = np.empty(self.n, kind)
-            above[~one] = now[: self.zeros[k]]
-            above[one] = now[self.zeros[k]:] | kind(1 << (len(self.zeros) - 1 - k))
+            above[np.flatnonzero(~one)] = now[: self.zeros[k]]
+            above[np.flatnonzero(one)] = now[self.zeros[k]:] | kind(1 << (len(self.zeros) - 1 - k))
             now = above
         return now.astype(np.uint32)

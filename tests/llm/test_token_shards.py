@@ -1,10 +1,13 @@
 """Wavelet matrices against plain lists, and token shards against direct encoding."""
 
+import gc
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +48,34 @@ def test_pieces_encode_like_whole_texts(monkeypatch, known):
     assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_beside_marks_and_wide_spaces_encode_like_whole_texts():
+    """Made-up texts of words, accented letters, signs, line ends and wide spaces without plain spaces between them."""
+    rnd = random.Random(2)
+    bits = ["word", "Öl", "né", "×", "÷", "ß", "\n", "\n", " ", " ", ".", ",", "***", "-", "'", "'re", "7", "\u00a0", "\u2003", "\u3000", "\u0085", "“", "слово", "e\u0301", "ª"]
+    texts = ["".join(rnd.choices(bits, k=rnd.randint(1, 12))) for _ in range(5000)]
+    plain = Tokenizer.from_file(MODEL)
+    with open(MODEL, "rb") as file:
+        encoder = token_shards.Encoder(file.read())
+    got = [e.tolist() for k in range(0, len(texts), 50) for e in encoder.encode(texts[k:k + 50])]
+    assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_an_encoder_remembers_many_words_in_little_memory():
+    with open(MODEL, "rb") as file:
+        encoder = token_shards.Encoder(file.read())
+    rnd = random.Random(3)
+    words = ["".join(rnd.choices("abcdefghij", k=8)) for _ in range(200_000)]
+    gc.collect()
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for k in range(0, len(words), 20_000):
+        encoder.encode([" ".join(words[k:k + 20_000])] * 2)
+    gc.collect()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * len(words)
+
+
 def test_shards_give_every_token_back(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(token_shards, "SHARD_TOKENS", 400)
     texts = ["", None, "word " * 20_000, "same", "same", *made_up_texts()[:300]]
