@@ -156,15 +156,19 @@ def changelog_stream(
 
 
 def bucket_paths(spark: SparkSession, state_root: str, collection: str, before: int | None = None) -> dict[int, str]:
-    """Where the current content of each bucket lies; versions from ``before`` on are passed over."""
+    """Where the current content of each bucket lies; versions from ``before`` on are passed over.
+
+    A version that was written undivided holds every bucket in its one folder.
+    """
     versions = complete_versions(spark, state_root, collection)
     found: dict[int, str] = {}
     for version in sorted((v for v in versions if before is None or v < before), reverse=True):
         fs, folder = _fs(spark, versions[version])
-        for status in fs.listStatus(folder):
-            m = _BUCKET.match(status.getPath().getName())
-            if m:
-                found.setdefault(int(m.group(1)), status.getPath().toString())
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        divided = {int(m.group(1)): f"{folder.toString()}/{m.group(0)}" for m in map(_BUCKET.match, names) if m}
+        if not divided and any(name.startswith("part-") for name in names):
+            divided = dict.fromkeys(range(BUCKETS), folder.toString())
+        found = divided | found
         if len(found) == BUCKETS or folder.getName().startswith(_WHOLE):
             break
     return found
@@ -183,14 +187,18 @@ def write_buckets(events: DataFrame, collection: str, path: str) -> None:
     changelog.newest_events(dealt, collection, within=("bucket",)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
-def _read_buckets(spark: SparkSession, collection: str, paths: list[str]) -> DataFrame:
+def _read_buckets(spark: SparkSession, collection: str, held: dict[int, str]) -> DataFrame:
     schema = changelog.state_schema(collection)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    paths = [path for path in held.values() if _BUCKET.match(path.rsplit("/", 1)[-1])]
+    state = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    for path in sorted(set(held.values()) - set(paths)):  # undivided versions, one at most
+        state = state.unionByName(spark.read.schema(schema).parquet(path).where(_bucket().isin([b for b in held if held[b] == path])))
+    return state
 
 
 def read_state(spark: SparkSession, state_root: str, collection: str, with_tombstones: bool = False) -> DataFrame:
     """The newest stored state of a collection (live documents unless asked)."""
-    state = _read_buckets(spark, collection, list(bucket_paths(spark, state_root, collection).values()))
+    state = _read_buckets(spark, collection, bucket_paths(spark, state_root, collection))
     return state if with_tombstones else changelog.live(state)
 
 
@@ -201,7 +209,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root:
         touched = [r.bucket for r in part.select(_bucket()).distinct().collect()]  # BUCKETS at most
         if touched:
             held = bucket_paths(spark, state_root, collection, before=batch_id)
-            old = _read_buckets(spark, collection, [held[b] for b in touched if b in held])
+            old = _read_buckets(spark, collection, {b: held[b] for b in touched if b in held})
             write_buckets(old.unionByName(part), collection, attempt_path(state_root, collection, batch_id))
     return {c: read_state(spark, state_root, c) for c in collections}
 
